@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmeter.plans import calendar, cleaning, durations, fares, pairs, zones
+from cabmeter.plans import approx, calendar, cleaning, durations, fares, graph, models, pairs, zones
 from cabmeter.schema import SERVICES
 from cabmeter.sources.feeds import TripSources, read_feed, read_raw_table, read_zones
 
@@ -280,3 +280,57 @@ def zone_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.top_zone_pairs(zone_pair_counts(spark, data_dir), 10)
+
+
+# The zone graph
+
+def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.zone_pagerank(trips(spark, data_dir))
+
+
+def zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.zone_components(trips(spark, data_dir))
+
+
+def zone_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.zone_hops_from_hub(trips(spark, data_dir), 142)
+
+
+# Approximate statistics
+
+def approx_fare_per_mile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_fare_per_mile_quantiles(trips(spark, data_dir))
+
+
+def approx_median_duration_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_duration_by_borough(enriched(spark, data_dir))
+
+
+def approx_distinct_zone_pairs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_zone_pairs_by_day(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
+
+
+def approx_heavy_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_zone_pairs(trips(spark, data_dir))
+
+
+# Models
+
+def duration_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.duration_distance_fit(trim_duration_distance(spark, data_dir))
+
+
+def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_regression(trips(spark, data_dir, ["yellow"], YEAR_WINDOW), YEAR)
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.zone_demand_clusters(trips(spark, data_dir, pickup_window=YEAR_WINDOW), year=YEAR)
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_demand_forecast(enriched(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.trip_duration_model(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)[1]
