@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmeter.plans import approx, calendar, cleaning, durations, fares, graph, models, pairs, zones
+from cabmeter.plans import approx, cleaning, durations, fares, graph, loads, models, pairs, report, series, zones
 from cabmeter.schema import SERVICES
 from cabmeter.sources.feeds import TripSources, read_feed, read_raw_table, read_zones
+from cabmeter.sources.storage import work_folder
 
 YEAR = 2023
 YEAR_WINDOW = (f"{YEAR}-01-01", f"{YEAR}-12-31")
@@ -138,52 +139,52 @@ def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # Calendar series
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.daily_trip_counts(trips(spark, data_dir))
+    return series.daily_trip_counts(trips(spark, data_dir))
 
 
 def short_expensive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     window = ("2023-01-01", "2023-01-07")
-    return calendar.short_expensive_trips(trips(spark, data_dir, ["yellow"], window), *window)
+    return series.short_expensive_trips(trips(spark, data_dir, ["yellow"], window), *window)
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     window = ("2023-06-01", "2023-06-30")
-    return calendar.daily_volume_anomalies(trips(spark, data_dir, ["yellow"], window), *window)
+    return series.daily_volume_anomalies(trips(spark, data_dir, ["yellow"], window), *window)
 
 
 def daily_volume_anomalies_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     window = ("2023-06-01", "2023-06-30")
-    return calendar.daily_volume_anomalies(trips(spark, data_dir, ["yellow"], window), *window,
+    return series.daily_volume_anomalies(trips(spark, data_dir, ["yellow"], window), *window,
                                            fill_missing_days=True)
 
 
 def rolling_7day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.rolling_7day_trips(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
+    return series.rolling_7day_trips(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
 
 
 def monthly_service_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.monthly_service_counts(trips(spark, data_dir))
+    return series.monthly_service_counts(trips(spark, data_dir))
 
 
 def peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.peak_month(trips(spark, data_dir))
+    return series.peak_month(trips(spark, data_dir))
 
 
 def out_of_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.out_of_period_trips(trips(spark, data_dir), YEAR)
+    return series.out_of_period_trips(trips(spark, data_dir), YEAR)
 
 
 def hourly_pickup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.hourly_pickup_profile(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
+    return series.hourly_pickup_profile(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
 
 
 def daily_fare_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.daily_fare_totals(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
+    return series.daily_fare_totals(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
 
 
 def zone_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     window = ("2023-06-01", "2023-06-30")
-    return calendar.zone_daily_anomalies(trips(spark, data_dir, pickup_window=window), *window)
+    return series.zone_daily_anomalies(trips(spark, data_dir, pickup_window=window), *window)
 
 
 # Fares and passengers
@@ -334,3 +335,39 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.trip_duration_model(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)[1]
+
+
+# Publishing and loading
+
+def full_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report into a fresh folder under the session's checkpoint directory."""
+    root = work_folder(spark, "trip-report")
+    return report.full_trip_report(spark, TripSources.in_folder(data_dir), root)
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a report, read it back typed and check each result against its analysis."""
+    sources = TripSources.in_folder(data_dir)
+    root = work_folder(spark, "trip-report")
+    stamp = "checked"
+    report.full_trip_report(spark, sources, root, stamp)
+    expected = report.expected_results(spark, sources)
+    return report.load_report(spark, f"{root}/{stamp}", expected).select("result", "row_count", "equal")
+
+
+def monthly_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every month of the report year into a fresh partitioned table."""
+    table = work_folder(spark, "monthly-trips")
+    months = [f"{YEAR}-{m:02d}" for m in range(1, 13)]
+    return loads.load_months(spark, feeds(spark, data_dir), zone_table(spark, data_dir), months, table)
+
+
+def read_trips_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report read from and written to URIs, as with an object store.
+
+    Given ``s3a://`` URIs and the session settings of ``sources.object_store`` this
+    runs against a store; here ``data_dir`` may be any URI the session can read.
+    """
+    uri = data_dir if "://" in data_dir else "file://" + data_dir
+    root = work_folder(spark, "store-report")
+    return report.full_trip_report(spark, TripSources.in_folder(uri), root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions.timestamps import duration_hours, duration_seconds
 from cabmeter.operators.relational import count_by
-from cabmeter.plans.calendar import in_date_range, in_year
+from cabmeter.plans.series import in_date_range, in_year
 from cabmeter.plans.cleaning import ASSESSED_SQL
 
 _CLEAN = f"WITH {ASSESSED_SQL}"

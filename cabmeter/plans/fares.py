@@ -9,7 +9,7 @@ from cabmeter.functions.numbers import safe_ratio
 from cabmeter.functions.timestamps import year_month_text
 from cabmeter.operators.ordering import row_index, sample_exact
 from cabmeter.operators.relational import attach_scalar, count_by, share_of_total
-from cabmeter.plans.calendar import in_date_range
+from cabmeter.plans.series import in_date_range
 from cabmeter.plans.cleaning import ASSESSED_SQL
 
 _CLEAN = f"WITH {ASSESSED_SQL}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.timestamps import duration_hours, duration_seconds, pickup_date
-from cabmeter.plans.calendar import calendar_dates, in_year
+from cabmeter.plans.series import calendar_dates, in_year
 from cabmeter.plans.durations import TRIM_DURATION_DISTANCE_SQL
 from cabmeter.plans.cleaning import ASSESSED_SQL
 
