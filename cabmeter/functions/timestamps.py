@@ -61,3 +61,21 @@ def text_prefix_range(text: Column | str, start: str, end: str) -> Column:
     """
     c = _col(text)
     return (c >= F.lit(start)) & (c <= F.lit(end + "~"))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wallclock_instant(ts: Column | str) -> Column:
+    """A ``timestamp`` instant whose UTC reading equals the wall-clock ``timestamp_ntz``.
+
+    Event-time operators (watermarks) need ``timestamp``; going through UTC seconds
+    keeps the wall-clock reading whatever the session time zone, so windows on the
+    instant fall on wall-clock boundaries. Whole seconds are kept.
+    """
+    return F.timestamp_seconds(duration_seconds(F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts)))
+
+
+def wallclock_from_instant(instant: Column | str) -> Column:
+    """Inverse of ``wallclock_instant``: the ``timestamp_ntz`` with the instant's UTC reading."""
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(_col(instant)))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.plans import approx, cleaning, durations, fares, graph, loads, models, pairs, report, series, zones
-from cabmeter.schema import SERVICES
+from cabmeter.schema import ENRICHED_COLUMNS, SERVICES, TRIP_COLUMNS
+from cabmeter.streaming import trips as streams
 from cabmeter.sources.feeds import TripSources, read_feed, read_raw_table, read_zones
 from cabmeter.sources.storage import work_folder
 
@@ -371,3 +372,63 @@ def read_trips_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     uri = data_dir if "://" in data_dir else "file://" + data_dir
     root = work_folder(spark, "store-report")
     return report.full_trip_report(spark, TripSources.in_folder(uri), root)
+
+
+# Streams: each job streams the feeds in ``data_dir`` to completion into fresh
+# folders under the checkpoint directory and returns the resulting table.
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_folder(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-clean")
+    streams.stream_clean_trips(spark, streams.feed_folders(data_dir), f"{out}/clean",
+                               f"{out}/quarantine", ckpt)
+    return streams.read_batch_table(spark, f"{out}/clean", TRIP_COLUMNS)
+
+
+def stream_enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-enrich")
+    streams.stream_enrich_zones(spark, streams.feed_folders(data_dir), zone_table(spark, data_dir), out, ckpt)
+    return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
+
+
+def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-daily")
+    streams.stream_daily_counts(spark, streams.feed_folders(data_dir), out, ckpt)
+    return spark.read.parquet(out)
+
+
+def stream_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-boroughs")
+    streams.stream_borough_counts(spark, streams.feed_folders(data_dir), zone_table(spark, data_dir), out, ckpt)
+    return spark.read.parquet(out)
+
+
+def stream_sliding_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-sliding")
+    streams.stream_sliding_pickup_counts(spark, streams.feed_folders(data_dir), out, ckpt)
+    return spark.read.parquet(out)
+
+
+def stream_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-hourly")
+    streams.stream_hourly_zone_counts(spark, streams.feed_folders(data_dir), out, ckpt, year=YEAR)
+    return spark.read.parquet(out)
+
+
+def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-alerts")
+    streams.stream_volume_alerts(spark, streams.feed_folders(data_dir), f"{out}/state", f"{out}/alerts", ckpt)
+    alerts = f"{out}/alerts"
+    from cabmeter.sources.storage import path_exists
+    if not path_exists(spark, alerts):
+        return spark.createDataFrame([], streams_alert_schema())
+    return spark.read.parquet(alerts)
+
+
+def streams_alert_schema() -> str:
+    return ("service string, pickup_date date, running_trips bigint, recent_mean double, "
+            "band_lower double, band_upper double, alert string, batch_id int")
