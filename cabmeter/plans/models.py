@@ -154,23 +154,37 @@ def daily_borough_series(enriched: DataFrame, start: str, end: str) -> DataFrame
 
 
 def seasonal_forecast(series: DataFrame, last_day: str, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Forecast each of the ``horizon`` days after ``last_day`` as the mean count of the
-    same weekday over the last ``weeks`` weeks of ``series`` (a seasonal naive model
-    that follows the weekly cycle)."""
+    """Forecast each of the ``horizon`` days after ``last_day`` per service and borough.
+
+    Forecast = recent level x weekday factor: the level is the mean daily count over
+    the last ``weeks`` weeks up to ``last_day``; the factor is the weekday's mean over
+    the whole series divided by the overall mean, so the weekly shape is learnt from
+    the full year while the level follows recent demand. All steps aggregate the
+    daily series (one row per key and day).
+    """
     import datetime as dt
 
+    keys = ["service", "pickup_borough"]
     end = dt.date.fromisoformat(last_day)
     first = (end - dt.timedelta(days=7 * weeks - 1)).isoformat()
-    recent = series.filter(F.col("pickup_date").between(F.lit(first).cast("date"), F.lit(last_day).cast("date")))
-    level = recent.groupBy("service", "pickup_borough", F.weekday("pickup_date").alias("wd")).agg(
-        F.avg("trip_count").alias("forecast_trips"), F.count(F.lit(1)).alias("basis_days"))
+    upto = series.filter(F.col("pickup_date") <= F.lit(last_day).cast("date"))
+    level = (upto.filter(F.col("pickup_date") >= F.lit(first).cast("date"))
+             .groupBy(*keys).agg(F.avg("trip_count").alias("level"),
+                                 F.count(F.lit(1)).alias("basis_days")))
+    overall = upto.groupBy(*keys).agg(F.avg("trip_count").alias("overall"))
+    by_day = upto.groupBy(*keys, F.weekday("pickup_date").alias("wd")).agg(F.avg("trip_count").alias("day_mean"))
+    shape = (by_day.join(overall, [by_day[k].eqNullSafe(overall[k]) for k in keys])
+             .select(*[by_day[k] for k in keys], "wd",
+                     F.when(F.col("overall") > 0, F.col("day_mean") / F.col("overall"))
+                     .otherwise(F.lit(1.0)).alias("factor")))
     ahead = calendar_dates(series, (end + dt.timedelta(days=1)).isoformat(),
                            (end + dt.timedelta(days=horizon)).isoformat())
-    future = ahead.select(F.col("pickup_date").alias("forecast_date"),
-                          F.weekday("pickup_date").alias("wd"))
-    return level.join(F.broadcast(future), "wd").select(
-        "service", "pickup_borough", "forecast_date", (F.col("wd") + 1).alias("weekday"),
-        "forecast_trips", "basis_days")
+    future = ahead.select(F.col("pickup_date").alias("forecast_date"), F.weekday("pickup_date").alias("wd"))
+    per_day = shape.join(F.broadcast(future), "wd")
+    joined = per_day.join(level, [per_day[k].eqNullSafe(level[k]) for k in keys])
+    return joined.select(
+        *[per_day[k] for k in keys], "forecast_date", (F.col("wd") + 1).alias("weekday"),
+        (F.col("level") * F.col("factor")).alias("forecast_trips"), "basis_days")
 
 
 def daily_demand_forecast(enriched: DataFrame, year: int = 2023, horizon: int = 7,
