@@ -57,12 +57,16 @@ def load_month(feeds: Mapping[str, DataFrame], zone_lookup: DataFrame, month: st
 def load_months(spark: SparkSession, feeds: Mapping[str, DataFrame], zone_lookup: DataFrame,
                 months: Iterable[str], table_path: str) -> DataFrame:
     """Load ``months`` in the given order (repeats allowed) and return the trips per
-    service and loaded month now in the table."""
+    service and loaded month now in the table.
+
+    The returned counts (one row per service and month) are checkpointed, so they
+    keep describing the table as this call left it even after later loads.
+    """
     loaded = []
     for month in months:
         load_month(feeds, zone_lookup, month, table_path)
         loaded.append(month)
-    return table_month_counts(spark, table_path, loaded)
+    return table_month_counts(spark, table_path, loaded).checkpoint()
 
 
 def table_month_counts(spark: SparkSession, table_path: str, months: Iterable[str]) -> DataFrame:

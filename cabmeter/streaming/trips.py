@@ -226,7 +226,8 @@ def volume_alerts_for_batch(previous: DataFrame | None, batch_counts: DataFrame,
 
     ``previous`` holds the running counts (service, pickup_date, running_trips)
     before this batch. A day is compared with the mean of the ``recent_days``
-    calendar days before it (days without trips count 0). An ``above`` alert is
+    calendar days before it (days without trips count 0); days with less than
+    ``recent_days`` of history before them are not judged. An ``above`` alert is
     raised the first time a day's running count exceeds ``upper`` x that mean,
     while the day is still receiving trips; a ``below`` alert once a later day has
     started and the day stayed under ``lower`` x the mean. Returns the new running
@@ -245,7 +246,9 @@ def volume_alerts_for_batch(previous: DataFrame | None, batch_counts: DataFrame,
         w = Window.partitionBy("service").orderBy(days).rangeBetween(-recent_days, -1)
         mean = F.coalesce(F.sum("running_trips").over(w), F.lit(0)) / F.lit(float(recent_days))
         latest = F.max("pickup_date").over(Window.partitionBy("service"))
-        return (df.withColumn("recent_mean", mean)
+        earliest = F.min("pickup_date").over(Window.partitionBy("service"))
+        judged = F.datediff("pickup_date", earliest) >= recent_days
+        return (df.withColumn("recent_mean", F.when(judged, mean))
                 .withColumn("band_lower", F.col("recent_mean") * F.lit(lower))
                 .withColumn("band_upper", F.col("recent_mean") * F.lit(upper))
                 .withColumn("closed", F.col("pickup_date") < latest)
