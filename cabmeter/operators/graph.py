@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabmeter.operators.relational import materialize
+
 
 def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every id used at either end of an edge, once."""
@@ -27,32 +29,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     (src, dst). Iterates until the L1 change of the rank vector is below ``tol``.
     Returns ``node`` and ``pagerank``; ranks sum to 1.
     """
-    nodes = nodes_of(edges).checkpoint()
+    nodes = materialize(nodes_of(edges))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    transitions = (edges.join(out_w, "src")
-                   .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-                   .checkpoint())
+    transitions = materialize(edges.join(out_w, "src")
+                              .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = (nodes.join(has_out, "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n).alias("rank"))
-             .checkpoint())
+    ranks = materialize(nodes.join(has_out, "node", "left")
+                        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
+                                F.lit(1.0 / n).alias("rank")))
     teleport = (1.0 - damping) / n
     for _ in range(max_iter):
         flow = (ranks.join(transitions, ranks["node"] == transitions["src"])
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))),
                                         F.lit(0.0)).alias("dangling"))
-        new = (ranks.join(flow, "node", "left").crossJoin(F.broadcast(dangling))
-               .select("node", "has_out",
-                       (F.lit(teleport) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                                           + F.col("dangling") / F.lit(float(n))))
-                       .alias("rank"),
-                       F.col("rank").alias("previous"))
-               .checkpoint())
+        new = materialize(
+            ranks.join(flow, "node", "left").crossJoin(F.broadcast(dangling))
+            .select("node", "has_out",
+                    (F.lit(teleport) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
+                                                        + F.col("dangling") / F.lit(float(n))))
+                    .alias("rank"),
+                    F.col("rank").alias("previous")))
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
         ranks = new.drop("previous")
         if change < tol:
@@ -66,17 +66,17 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     Min-label propagation: every node takes the smallest label among itself and its
     neighbours until no label changes. Returns ``node`` and ``component``.
     """
-    links = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-             .filter(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = nodes_of(edges).select("node", F.col("node").alias("component")).checkpoint()
+    links = materialize(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                        .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+                        .filter(F.col("a") != F.col("b")).distinct())
+    labels = materialize(nodes_of(edges).select("node", F.col("node").alias("component")))
     for _ in range(max_iter):
         offers = (labels.join(links, labels["node"] == links["a"])
                   .groupBy(F.col("b").alias("node")).agg(F.min("component").alias("offer")))
-        new = (labels.join(offers, "node", "left")
-               .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       F.col("component").alias("previous"))
-               .checkpoint())
+        new = materialize(
+            labels.join(offers, "node", "left")
+            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
+                    F.col("component").alias("previous")))
         changed = new.filter(F.col("component") != F.col("previous")).limit(1).count()
         labels = new.drop("previous")
         if changed == 0:
@@ -90,16 +90,16 @@ def hops_from(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame:
     Each round joins only the newest frontier to the edges and keeps nodes not seen
     before. Returns ``node`` and ``hops``; unreachable nodes are absent.
     """
-    arcs = edges.select("src", "dst").distinct().checkpoint()
-    reached = (nodes_of(edges).filter(F.col("node") == F.lit(source))
-               .select("node", F.lit(0).alias("hops")).checkpoint())
+    arcs = materialize(edges.select("src", "dst").distinct())
+    reached = materialize(nodes_of(edges).filter(F.col("node") == F.lit(source))
+                          .select("node", F.lit(0).alias("hops")))
     frontier = reached
     for depth in range(1, max_iter + 1):
         step = (frontier.join(arcs, frontier["node"] == arcs["src"])
                 .select(F.col("dst").alias("node")).distinct())
-        fresh = step.join(reached, "node", "left_anti").select("node", F.lit(depth).alias("hops")).checkpoint()
+        fresh = materialize(step.join(reached, "node", "left_anti").select("node", F.lit(depth).alias("hops")))
         if fresh.limit(1).count() == 0:
             break
-        reached = reached.unionByName(fresh).checkpoint()
+        reached = materialize(reached.unionByName(fresh))
         frontier = fresh
     return reached

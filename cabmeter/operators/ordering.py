@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabmeter.operators.relational import materialize
+
 _TIE = "__tie"
 _PART = "__part"
 _POS = "__pos"
@@ -30,10 +32,9 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",
     result stable if an executor is lost.
     """
     ordered = df.withColumn(_TIE, F.rand(spread_seed)).orderBy(*order, F.col(_TIE))
-    marked = (ordered
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id())
-              .checkpoint())
+    marked = materialize(ordered
+                         .withColumn(_PART, F.spark_partition_id())
+                         .withColumn(_POS, F.monotonically_increasing_id()))
     sizes = marked.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"),
                                       F.min(_POS).alias("__first"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

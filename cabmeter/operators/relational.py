@@ -92,3 +92,12 @@ def attach_scalar(df: DataFrame, aggregate: Column, name: str) -> DataFrame:
     """
     scalar = df.agg(aggregate.alias(name))
     return df.crossJoin(F.broadcast(scalar))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and return it read from there.
+
+    The reliable checkpoint cuts the lineage (iterative plans stay one step deep)
+    and, unlike a cache, survives the loss of executors.
+    """
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions.timestamps import year_month_text
+from cabmeter.operators.relational import materialize
 from cabmeter.plans import cleaning, zones
 from cabmeter.plans.zones import ENRICHED_SQL
 
@@ -66,7 +67,7 @@ def load_months(spark: SparkSession, feeds: Mapping[str, DataFrame], zone_lookup
     for month in months:
         load_month(feeds, zone_lookup, month, table_path)
         loaded.append(month)
-    return table_month_counts(spark, table_path, loaded).checkpoint()
+    return materialize(table_month_counts(spark, table_path, loaded))
 
 
 def table_month_counts(spark: SparkSession, table_path: str, months: Iterable[str]) -> DataFrame:

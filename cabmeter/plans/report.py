@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.functions.timestamps import pickup_date
-from cabmeter.operators.relational import share_of_total
+from cabmeter.operators.relational import materialize, share_of_total
 from cabmeter.plans import cleaning, durations, fares, series, zones
 from cabmeter.sources.feeds import TripSources, read_feed, read_raw_table, read_zones
 from cabmeter.sources.report_files import csv_sink, read_csv_result
@@ -126,10 +126,15 @@ class ReportBuilder:
 
     @property
     def summary(self) -> DataFrame:
+        """The trip summary, computed and checkpointed on first use."""
         if self._summary is None:
-            self._summary = trip_summary(self.feeds, self.zones).checkpoint()
+            self._summary = materialize(trip_summary(self.feeds, self.zones))
         return self._summary
 
+    def prepare(self) -> None:
+        """Compute the trip summary now, before several writers share it."""
+        _ = self.summary
+
     def kept(self) -> DataFrame:
         return self.summary.filter(F.col("kept"))
 
@@ -232,13 +237,15 @@ def _ordered(df: DataFrame, spec: ResultSpec) -> DataFrame:
     if spec.row_level:
         # Keep the scan parallel: shuffle the rows into the single writing task.
         return df.repartition(1)
+    # Aggregated results are small: sort them inside the single writing task.
+    single = df.coalesce(1)
     if not spec.order:
-        return df
+        return single
     exprs = []
     for o in spec.order:
         col, _, direction = o.partition(" ")
         exprs.append(F.desc_nulls_last(col) if direction == "DESC" else F.asc_nulls_last(col))
-    return df.orderBy(*exprs)
+    return single.sortWithinPartitions(*exprs)
 
 
 def _write_result(df: DataFrame, spec: ResultSpec, folder: str, mode: str) -> int:
@@ -249,17 +256,32 @@ def _write_result(df: DataFrame, spec: ResultSpec, folder: str, mode: str) -> in
     return int(obs.get["rows"])
 
 
-def _publish(spark: SparkSession, sources: TripSources, run_folder: str, resume: bool) -> DataFrame:
+def _publish(spark: SparkSession, sources: TripSources, run_folder: str, resume: bool,
+             parallel: int = 4) -> DataFrame:
+    """Write (or, when resuming, finish) every result of a run folder.
+
+    Results are independent Spark jobs, so up to ``parallel`` of them are submitted
+    at once from a thread pool; small aggregate writes then overlap with the scans of
+    the row-level results instead of waiting for them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     builder = ReportBuilder(spark, sources)
-    rows = []
-    for spec in RESULTS:
+    pending = [s for s in RESULTS if not (resume and is_complete(spark, f"{run_folder}/{s.name}"))]
+    if pending:
+        builder.prepare()
+
+    def publish(spec: ResultSpec) -> tuple[str, int, bool]:
         folder = f"{run_folder}/{spec.name}"
         if resume and is_complete(spark, folder):
-            count = read_csv_result(spark, folder, spec.schema).count()
-            rows.append((spec.name, count, False))
-            continue
+            return spec.name, read_csv_result(spark, folder, spec.schema).count(), False
         mode = "overwrite" if resume else "errorifexists"
-        rows.append((spec.name, _write_result(builder.build(spec.name), spec, folder, mode), True))
+        return spec.name, _write_result(builder.build(spec.name), spec, folder, mode), True
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(publish, RESULTS))
+    if not pending:
+        return spark.createDataFrame(rows, "result string, row_count bigint, written boolean")
     for r in builder.profile().collect():
         log.info("profile %s: %d raw rows, %d trips, %d columns; %s", r.service, r.raw_rows,
                  r.trip_count, r.column_count, r.schema_ddl)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.functions.timestamps import pickup_date, wallclock_from_instant, wallclock_instant
-from cabmeter.operators.relational import count_by
+from cabmeter.operators.relational import count_by, materialize
 from cabmeter.plans import cleaning, series, zones
 from cabmeter.plans.cleaning import ASSESSED_SQL
 from cabmeter.schema import SERVICES, TRIP_COLUMNS, raw_declared_types
@@ -289,12 +289,12 @@ def stream_volume_alerts(spark: SparkSession, feeds: Mapping[str, FeedStream], s
         if batch_id > 0:
             try:
                 snap = spark.read.parquet(state_table).filter(F.col("batch_id") == batch_id - 1)
-                previous = snap.drop("batch_id").checkpoint()
+                previous = materialize(snap.drop("batch_id"))
             except Exception as err:  # no snapshot yet: nothing has been counted
                 if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                     raise
         state, alerts = volume_alerts_for_batch(previous, counts, batch_id, **band)
-        state = state.checkpoint()
+        state = materialize(state)
         _overwrite_batch(state, state_table, batch_id)
         _overwrite_batch(alerts.drop("batch_id"), alerts_table, batch_id)
 
