@@ -15,10 +15,15 @@ def sf01(data_root):
 
 
 def _rank_ok(values, value, target, n):
+    """``value`` occurs and one of its ranks is within 0.01 n of ``target``, plus the
+    half rank by which a whole rank can miss a fractional target such as n / 2."""
     values = sorted(values)
+    if value not in values:
+        return False
     lo = values.index(value) + 1
     hi = len(values) - values[::-1].index(value)
-    return value in values and (lo - 0.01 * n <= target <= hi + 0.01 * n)
+    slack = 0.01 * n + 0.5
+    return lo - slack <= target <= hi + slack
 
 
 def test_fare_per_mile_quantiles(spark, sf01):

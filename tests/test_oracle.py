@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cabmeter import jobs
-from cabmeter.plans import cleaning, durations, fares, loads, models, pairs, series, zones
+from cabmeter.plans import approx, cleaning, durations, fares, loads, models, pairs, series, zones
 from cabmeter.streaming import trips as streams
 from tests.frames import assert_same_rows, duck_rows, spark_rows
 
@@ -63,6 +63,8 @@ CASES = {
     "speed_outliers": durations.SPEED_OUTLIERS_SQL,
     "zone_pair_counts": pairs.ZONE_PAIR_COUNTS_SQL,
     "top_zone_pairs": pairs.TOP_ZONE_PAIRS_SQL,
+    "approx_distinct_zone_pairs_by_day": approx.APPROX_DISTINCT_ZONE_PAIRS_BY_DAY_SQL,
+    "approx_heavy_zone_pairs": approx.APPROX_HEAVY_ZONE_PAIRS_SQL,
     "duration_distance_fit": models.DURATION_DISTANCE_FIT_SQL,
     "fare_regression": models.FARE_REGRESSION_SQL,
     "monthly_trip_load": loads.MONTHLY_TRIP_LOAD_SQL,
