@@ -9,10 +9,22 @@ aggregated value per iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cabmeter.operators.relational import materialize
+from cabmeter.operators.relational import DEFAULT_BROADCAST_ROWS, fits_in_rows, materialize
+
+
+def _step(df: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """Checkpoint one iteration's state and return it with ``measure`` over its rows.
+
+    The measure is observed during the checkpoint job itself, so testing convergence
+    costs no extra pass.
+    """
+    obs = Observation()
+    state = materialize(df.observe(obs, measure.alias("m")))
+    value = obs.get["m"]
+    return state, (0.0 if value is None else float(value))
 
 
 def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -28,33 +40,38 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ``edges`` has columns ``src``, ``dst`` and ``weight`` with one row per distinct
     (src, dst). Iterates until the L1 change of the rank vector is below ``tol``.
     Returns ``node`` and ``pagerank``; ranks sum to 1.
+
+    Each iteration is one join of the rank vector to a fixed transition table and
+    one aggregation by target node. The transition table holds each edge's share of
+    its source's out-weight, an edge of share 1/N from every dangling node to every
+    node, and a zero-share self row per node that carries the node's previous rank.
+    The rank vector has one row per node; it is broadcast when a row-count check
+    bounds it, and shuffled otherwise.
     """
     nodes = materialize(nodes_of(edges))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    transitions = materialize(edges.join(out_w, "src")
-                              .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")))
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = materialize(nodes.join(has_out, "node", "left")
-                        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                                F.lit(1.0 / n).alias("rank")))
+    shares = edges.join(out_w, "src").select(
+        "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"), F.lit(False).alias("self"))
+    dangling = nodes.join(out_w, nodes["node"] == out_w["src"], "left_anti")
+    spread = dangling.crossJoin(nodes.select(F.col("node").alias("dst"))).select(
+        F.col("node").alias("src"), "dst", F.lit(1.0 / n).alias("p"), F.lit(False).alias("self"))
+    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                          F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    transitions = materialize(shares.unionByName(spread).unionByName(selves))
+    small = fits_in_rows(nodes, DEFAULT_BROADCAST_ROWS)
+    ranks = materialize(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     teleport = (1.0 - damping) / n
     for _ in range(max_iter):
-        flow = (ranks.join(transitions, ranks["node"] == transitions["src"])
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))),
-                                        F.lit(0.0)).alias("dangling"))
-        new = materialize(
-            ranks.join(flow, "node", "left").crossJoin(F.broadcast(dangling))
-            .select("node", "has_out",
-                    (F.lit(teleport) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                                        + F.col("dangling") / F.lit(float(n))))
-                    .alias("rank"),
-                    F.col("rank").alias("previous")))
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
-        ranks = new.drop("previous")
+        side = F.broadcast(ranks) if small else ranks
+        flow = transitions.join(side, transitions["src"] == side["node"])
+        step = flow.groupBy(F.col("dst").alias("node")).agg(
+            (F.lit(teleport) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"),
+            F.max(F.when(F.col("self"), F.col("rank"))).alias("previous"))
+        state, change = _step(step, F.sum(F.abs(F.col("rank") - F.col("previous"))))
+        ranks = state.select("node", "rank")
         if change < tol:
             break
     return ranks.select("node", F.col("rank").alias("pagerank"))
@@ -73,11 +90,11 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     for _ in range(max_iter):
         offers = (labels.join(links, labels["node"] == links["a"])
                   .groupBy(F.col("b").alias("node")).agg(F.min("component").alias("offer")))
-        new = materialize(
+        new, changed = _step(
             labels.join(offers, "node", "left")
             .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                    F.col("component").alias("previous")))
-        changed = new.filter(F.col("component") != F.col("previous")).limit(1).count()
+                    F.col("component").alias("previous")),
+            F.count_if(F.col("component") != F.col("previous")))
         labels = new.drop("previous")
         if changed == 0:
             break
@@ -97,8 +114,9 @@ def hops_from(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame:
     for depth in range(1, max_iter + 1):
         step = (frontier.join(arcs, frontier["node"] == arcs["src"])
                 .select(F.col("dst").alias("node")).distinct())
-        fresh = materialize(step.join(reached, "node", "left_anti").select("node", F.lit(depth).alias("hops")))
-        if fresh.limit(1).count() == 0:
+        fresh, found = _step(step.join(reached, "node", "left_anti").select("node", F.lit(depth).alias("hops")),
+                             F.count(F.lit(1)))
+        if found == 0:
             break
         reached = materialize(reached.unionByName(fresh))
         frontier = fresh

@@ -92,7 +92,7 @@ def rolling_7day_trips(trips: DataFrame, year: int = 2023, days: int = 7) -> Dat
     total and mean over the date and the ``days - 1`` dates before it within the year."""
     start, end = f"{year}-01-01", f"{year}-12-31"
     counts = daily_trip_counts(in_year(trips, year))
-    services = trips.select("service").distinct()
+    services = counts.select("service").distinct()
     grid = services.crossJoin(calendar_dates(trips, start, end))
     series = grid.join(counts, ["service", "pickup_date"], "left").select(
         "service", "pickup_date", F.coalesce("trip_count", F.lit(0)).cast("long").alias("trip_count"))
