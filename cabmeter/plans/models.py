@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.timestamps import duration_hours, duration_seconds, pickup_date
+from cabmeter.operators.relational import materialize
 from cabmeter.plans.series import calendar_dates, in_year
 from cabmeter.plans.durations import TRIM_DURATION_DISTANCE_SQL
 from cabmeter.plans.cleaning import ASSESSED_SQL
@@ -139,9 +140,9 @@ def daily_borough_series(enriched: DataFrame, start: str, end: str) -> DataFrame
     present (0 when there were none)."""
     d = pickup_date()
     rows = enriched.filter(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    counts = rows.groupBy(F.col("service").alias("c_service"),
-                          F.col("pickup_borough").alias("c_borough"),
-                          d.alias("c_date")).agg(F.count(F.lit(1)).alias("c_trips"))
+    counts = materialize(rows.groupBy(F.col("service").alias("c_service"),
+                                      F.col("pickup_borough").alias("c_borough"),
+                                      d.alias("c_date")).agg(F.count(F.lit(1)).alias("c_trips")))
     keys = counts.select(F.col("c_service").alias("service"),
                          F.col("c_borough").alias("pickup_borough")).distinct()
     grid = keys.crossJoin(calendar_dates(enriched, start, end))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions.numbers import outside_band
 from cabmeter.functions.timestamps import pickup_date, year_month_text
-from cabmeter.operators.relational import count_by
+from cabmeter.operators.relational import count_by, materialize
 from cabmeter.plans.cleaning import ASSESSED_SQL
 
 
@@ -91,7 +91,9 @@ def rolling_7day_trips(trips: DataFrame, year: int = 2023, days: int = 7) -> Dat
     """Daily trips per service through ``year``, every date present, with the trailing
     total and mean over the date and the ``days - 1`` dates before it within the year."""
     start, end = f"{year}-01-01", f"{year}-12-31"
-    counts = daily_trip_counts(in_year(trips, year))
+    # The counts are used twice (for the services and for the values); checkpointing
+    # the small table keeps the trips to one scan.
+    counts = materialize(daily_trip_counts(in_year(trips, year)))
     services = counts.select("service").distinct()
     grid = services.crossJoin(calendar_dates(trips, start, end))
     series = grid.join(counts, ["service", "pickup_date"], "left").select(
