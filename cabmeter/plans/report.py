@@ -233,10 +233,11 @@ def expected_results(spark: SparkSession, sources: TripSources) -> dict[str, Cal
     return out
 
 
-def _ordered(df: DataFrame, spec: ResultSpec) -> DataFrame:
+def _ordered(df: DataFrame, spec: ResultSpec, single_file: bool = True) -> DataFrame:
     if spec.row_level:
-        # Keep the scan parallel: shuffle the rows into the single writing task.
-        return df.repartition(1)
+        # Keep the scan parallel: shuffle the rows into the single writing task, or
+        # leave them in their partitions when many part files are acceptable.
+        return df.repartition(1) if single_file else df
     # Aggregated results are small: sort them inside the single writing task.
     single = df.coalesce(1)
     if not spec.order:
@@ -248,16 +249,18 @@ def _ordered(df: DataFrame, spec: ResultSpec) -> DataFrame:
     return single.sortWithinPartitions(*exprs)
 
 
-def _write_result(df: DataFrame, spec: ResultSpec, folder: str, mode: str) -> int:
+def _write_result(df: DataFrame, spec: ResultSpec, folder: str, mode: str,
+                  single_file: bool = True) -> int:
     obs = Observation(f"rows_{spec.name.replace('/', '_')}")
-    observed = _ordered(df.select(*[f.name for f in spec.schema.fields]), spec).observe(
+    single = single_file or not spec.row_level
+    observed = _ordered(df.select(*[f.name for f in spec.schema.fields]), spec, single).observe(
         obs, F.count(F.lit(1)).alias("rows"))
-    csv_sink(observed, folder, single_file=True, mode=mode)
+    csv_sink(observed, folder, single_file=single, mode=mode)
     return int(obs.get["rows"])
 
 
 def _publish(spark: SparkSession, sources: TripSources, run_folder: str, resume: bool,
-             parallel: int = 4) -> DataFrame:
+             parallel: int = 4, single_file_rows: bool = True) -> DataFrame:
     """Write (or, when resuming, finish) every result of a run folder.
 
     Results are independent Spark jobs, so up to ``parallel`` of them are submitted
@@ -276,7 +279,8 @@ def _publish(spark: SparkSession, sources: TripSources, run_folder: str, resume:
         if resume and is_complete(spark, folder):
             return spec.name, read_csv_result(spark, folder, spec.schema).count(), False
         mode = "overwrite" if resume else "errorifexists"
-        return spec.name, _write_result(builder.build(spec.name), spec, folder, mode), True
+        return spec.name, _write_result(builder.build(spec.name), spec, folder, mode,
+                                        single_file_rows), True
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = list(pool.map(publish, RESULTS))
@@ -289,31 +293,34 @@ def _publish(spark: SparkSession, sources: TripSources, run_folder: str, resume:
 
 
 def full_trip_report(spark: SparkSession, sources: TripSources, output_root: str,
-                     run_stamp: str | None = None) -> DataFrame:
+                     run_stamp: str | None = None, single_file_rows: bool = True) -> DataFrame:
     """Clean, label and analyse both feeds and publish the sixteen results under
     ``output_root/run_stamp``; refuses to write into an existing run folder.
 
     Returns one row per result with the number of data rows written. The per-service
-    dataset profile is logged.
+    dataset profile is logged. Every result is one CSV file by default; the two
+    row-level results (a month of trips each) are then written by one task, so with
+    very large feeds pass ``single_file_rows=False`` to write them as parallel part
+    files, which every reader here accepts.
     """
     stamp = run_stamp or dt.datetime.now().strftime(RUN_STAMP_FORMAT)
     run_folder = f"{output_root.rstrip('/')}/{stamp}"
     if path_exists(spark, run_folder):
         raise FileExistsError(f"run folder {run_folder} already exists")
     write_text(spark, f"{run_folder}/{RUN_MARKER}", stamp + "\n")
-    out = _publish(spark, sources, run_folder, resume=False)
+    out = _publish(spark, sources, run_folder, resume=False, single_file_rows=single_file_rows)
     return out.select("result", "row_count")
 
 
 def resume_trip_report(spark: SparkSession, sources: TripSources, output_root: str,
-                       run_stamp: str) -> DataFrame:
+                       run_stamp: str, single_file_rows: bool = True) -> DataFrame:
     """Finish a stopped run: complete results are left alone, partial or missing ones
     are written (a partial one is replaced whole). Running it on a finished run writes
     nothing. ``written`` tells which results this call wrote."""
     run_folder = f"{output_root.rstrip('/')}/{run_stamp}"
     if not path_exists(spark, f"{run_folder}/{RUN_MARKER}"):
         raise FileNotFoundError(f"{run_folder} is not a report run folder")
-    return _publish(spark, sources, run_folder, resume=True)
+    return _publish(spark, sources, run_folder, resume=True, single_file_rows=single_file_rows)
 
 
 def same_rows(got: DataFrame, want: DataFrame, digits: int = 9) -> bool:

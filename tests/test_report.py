@@ -127,3 +127,13 @@ def test_failed_load_leaves_table(spark, data_root, tmp_path):
     with pytest.raises(Exception):
         loads.load_month(broken, zone_lookup, "2023-02", table)
     assert spark.read.parquet(table).count() == before
+
+
+def test_row_level_results_in_parts(spark, sources, tmp_path):
+    root = str(tmp_path)
+    rows = report.full_trip_report(spark, sources.__class__(
+        sources.yellow, sources.green, sources.zones), root, "parts", single_file_rows=False).collect()
+    counts = {r.result: r.row_count for r in rows}
+    back = report.load_report(spark, f"{root}/parts", report.expected_results(spark, sources)).collect()
+    assert all(r.equal for r in back)
+    assert {r.result: r.row_count for r in back} == counts
