@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmeter.plans import approx, cleaning, durations, fares, graph, loads, models, pairs, report, series, zones
+from cabmeter.plans import (
+    approx,
+    cleaning,
+    durations,
+    fares,
+    graph,
+    loads,
+    models,
+    pairs,
+    quality,
+    report,
+    series,
+    zones,
+)
 from cabmeter.schema import ENRICHED_COLUMNS, SERVICES, TRIP_COLUMNS
 from cabmeter.streaming import trips as streams
 from cabmeter.sources.feeds import TripSources, read_feed, read_raw_table, read_zones
@@ -71,6 +84,14 @@ def duplicate_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duplicate_trip_summary(raw_tables(spark, data_dir))
 
 
+def vendor_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.vendor_reject_rates(raw_tables(spark, data_dir))
+
+
+def refund_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.refund_trips_by_month(raw_tables(spark, data_dir))
+
+
 # Zones and boroughs
 
 def enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:

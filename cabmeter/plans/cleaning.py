@@ -66,13 +66,14 @@ FROM judged GROUP BY ALL"""
 
 
 def assess_feed(raw: DataFrame, service: str,
-                pickup_window: tuple[str, str] | None = None) -> DataFrame:
+                pickup_window: tuple[str, str] | None = None,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Canonical columns of one raw feed, plus its raw time texts and the first failed rule.
 
     ``reason`` is NULL for rows that pass. ``pickup_window`` (two ``yyyy-MM-dd``
     dates, inclusive) keeps only rows whose pickup text can lie in that range; it is
     a scan-level prefilter for analyses of a date range and must not be used when
-    every raw row is wanted.
+    every raw row is wanted. ``carry`` names further raw columns to pass through.
     """
     layout = FEEDS[service]
     if pickup_window is not None:
@@ -97,6 +98,7 @@ def assess_feed(raw: DataFrame, service: str,
         pickup_text.alias("pickup_text"),
         dropoff_text.alias("dropoff_text"),
         reason.alias("reason"),
+        *[F.col(c) for c in carry],
     )
 
 

@@ -251,7 +251,7 @@ def _ordered(df: DataFrame, spec: ResultSpec, single_file: bool = True) -> DataF
 
 def _write_result(df: DataFrame, spec: ResultSpec, folder: str, mode: str,
                   single_file: bool = True) -> int:
-    obs = Observation(f"rows_{spec.name.replace('/', '_')}")
+    obs = Observation()
     single = single_file or not spec.row_level
     observed = _ordered(df.select(*[f.name for f in spec.schema.fields]), spec, single).observe(
         obs, F.count(F.lit(1)).alias("rows"))

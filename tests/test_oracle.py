@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cabmeter import jobs
-from cabmeter.plans import approx, cleaning, durations, fares, loads, models, pairs, series, zones
+from cabmeter.plans import approx, cleaning, durations, fares, loads, models, pairs, quality, series, zones
 from cabmeter.streaming import trips as streams
 from tests.frames import assert_same_rows, duck_rows, spark_rows
 
@@ -15,6 +15,8 @@ CASES = {
     "rejected_trips": cleaning.REJECTED_TRIPS_SQL,
     "reject_reason_counts": cleaning.REJECT_REASON_COUNTS_SQL,
     "duplicate_trip_summary": cleaning.DUPLICATE_TRIP_SUMMARY_SQL,
+    "vendor_reject_rates": quality.VENDOR_REJECT_RATES_SQL,
+    "refund_trips_by_month": quality.REFUND_TRIPS_BY_MONTH_SQL,
     "enrich_zones": zones.ENRICH_ZONES_SQL,
     "pickup_borough_counts": zones.PICKUP_BOROUGH_COUNTS_SQL,
     "dropoff_borough_counts": zones.DROPOFF_BOROUGH_COUNTS_SQL,
