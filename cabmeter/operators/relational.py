@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest lookup, in rows, that is shipped whole to every task instead of shuffled;
+# at a few hundred bytes per row this keeps a broadcast to tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
