@@ -104,7 +104,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
 def hops_from(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable node (breadth-first).
 
-    Each round joins only the newest frontier to the edges and keeps nodes not seen
+    Each step joins only the newest frontier to the edges and keeps nodes not seen
     before. Returns ``node`` and ``hops``; unreachable nodes are absent.
     """
     arcs = materialize(edges.select("src", "dst").distinct())

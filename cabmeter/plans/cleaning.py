@@ -18,7 +18,7 @@ from cabmeter.schema import FEEDS, TRIP_COLUMNS
 
 REJECT_RULES = ("pickup_time", "dropoff_time", "distance", "fare")
 
-# Shared by the reference SQL below: the cleaning rules written for DuckDB over the
+# Shared by the DuckDB statements below: the cleaning rules written for DuckDB over the
 # raw tables yellow_trips and green_trips.
 ASSESSED_SQL = r"""
 assessed AS (

@@ -1,4 +1,4 @@
-"""Every analysis with a reference SQL statement matches DuckDB on the shared tables."""
+"""Every analysis with a DuckDB statement of its result matches it on the shared tables."""
 
 import os
 
@@ -80,7 +80,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
