@@ -130,3 +130,17 @@ def test_top_k_ties_are_total(spark, data_dir):
     for svc in {r.service for r in top}:
         ranks = sorted(r.rank for r in top if r.service == svc)
         assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_dataset_profile_against_counts(spark, data_dir):
+    raw = jobs.raw_tables(spark, data_dir)
+    clean = _by(jobs.clean_trips(spark, data_dir).groupBy("service").count(), "service", "count")
+    profile = {r.service: r for r in jobs.dataset_profile(spark, data_dir).collect()}
+    assert set(profile) == set(raw)
+    for svc, table in raw.items():
+        row = profile[svc]
+        assert row.raw_rows == table.count()
+        assert row.trip_count == clean[svc]
+        assert row.column_count == len(table.columns) + 6
+        for col in table.columns + ["pickup_borough", "dropoff_service_zone"]:
+            assert col in row.schema_ddl

@@ -137,3 +137,9 @@ def test_row_level_results_in_parts(spark, sources, tmp_path):
     back = report.load_report(spark, f"{root}/parts", report.expected_results(spark, sources)).collect()
     assert all(r.equal for r in back)
     assert {r.result: r.row_count for r in back} == counts
+
+
+def test_report_through_uris(spark, data_root, sources):
+    rows = {r.result: r.row_count for r in jobs.read_trips_from_store(spark, f"{data_root}/sf0.001").collect()}
+    expected = report.expected_results(spark, sources)
+    assert rows == {k: f().count() for k, f in expected.items()}
