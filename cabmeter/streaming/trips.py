@@ -222,52 +222,51 @@ ALERT_COLUMNS = ("service", "pickup_date", "running_trips", "recent_mean", "band
 
 def volume_alerts_for_batch(previous: DataFrame | None, batch_counts: DataFrame, batch_id: int,
                             recent_days: int = 7, lower: float = 0.2, upper: float = 1.8):
-    """Merge one micro-batch's daily counts into the running counts and find alerts.
-
-    ``previous`` holds the running counts (service, pickup_date, running_trips)
-    before this batch. A day is compared with the mean of the ``recent_days``
-    calendar days before it (days without trips count 0); days with less than
-    ``recent_days`` of history before them are not judged. An ``above`` alert is
-    raised the first time a day's running count exceeds ``upper`` x that mean,
-    while the day is still receiving trips; a ``below`` alert once a later day has
-    started and the day stayed under ``lower`` x the mean. Returns the new running
-    counts and this batch's alerts. Everything here runs on per-day counts, never
-    on trip rows.
+    """Merge one micro-batch's daily counts into the running state and find new alerts.
+
+    ``previous`` is the state before this batch: per service and pickup date the
+    running trip count and whether an ``above`` or ``below`` alert was already
+    raised. A day is compared with the mean of the ``recent_days`` calendar days
+    before it (days without trips count 0); days with less than ``recent_days`` of
+    history before them are not judged. An ``above`` alert is raised once, the first
+    time a day's running count exceeds ``upper`` x that mean, while the day is still
+    receiving trips; a ``below`` alert once, when a later day has started and the day
+    stayed under ``lower`` x the mean. Returns the new state and this batch's alerts.
+    Everything here runs on per-day counts, never on trip rows.
     """
     from pyspark.sql import Window
 
-    cols = ["service", "pickup_date", "running_trips"]
-    added = batch_counts.select("service", "pickup_date", F.col("trip_count").alias("running_trips"))
+    cols = ["service", "pickup_date", "running_trips", "above_raised", "below_raised"]
+    added = batch_counts.select("service", "pickup_date", F.col("trip_count").alias("running_trips"),
+                                F.lit(False).alias("above_raised"), F.lit(False).alias("below_raised"))
     merged = added if previous is None else previous.select(*cols).unionByName(added)
-    state = merged.groupBy("service", "pickup_date").agg(F.sum("running_trips").alias("running_trips"))
-
-    def with_band(df: DataFrame) -> DataFrame:
-        days = F.datediff("pickup_date", F.lit("1970-01-01"))
-        w = Window.partitionBy("service").orderBy(days).rangeBetween(-recent_days, -1)
-        mean = F.coalesce(F.sum("running_trips").over(w), F.lit(0)) / F.lit(float(recent_days))
-        latest = F.max("pickup_date").over(Window.partitionBy("service"))
-        earliest = F.min("pickup_date").over(Window.partitionBy("service"))
-        judged = F.datediff("pickup_date", earliest) >= recent_days
-        return (df.withColumn("recent_mean", F.when(judged, mean))
-                .withColumn("band_lower", F.col("recent_mean") * F.lit(lower))
-                .withColumn("band_upper", F.col("recent_mean") * F.lit(upper))
-                .withColumn("closed", F.col("pickup_date") < latest)
-                .withColumn("alert", F.when((F.col("recent_mean") > 0)
-                                            & (F.col("running_trips") > F.col("band_upper")), F.lit("above"))
-                            .when(F.col("closed") & (F.col("recent_mean") > 0)
-                                  & (F.col("running_trips") < F.col("band_lower")), F.lit("below"))))
-
-    now = with_band(state)
-    if previous is None:
-        before = now.limit(0)
-    else:
-        before = with_band(previous.select(*cols))
-    fired = now.filter(F.col("alert").isNotNull()).join(
-        before.filter(F.col("alert").isNotNull()).select("service", "pickup_date", F.col("alert").alias("was")),
-        ["service", "pickup_date"], "left").filter(
-        F.col("was").isNull() | (F.col("was") != F.col("alert")))
-    alerts = fired.withColumn("batch_id", F.lit(batch_id)).select(*ALERT_COLUMNS)
-    return state, alerts
+    state = merged.groupBy("service", "pickup_date").agg(
+        F.sum("running_trips").alias("running_trips"),
+        F.bool_or("above_raised").alias("above_raised"),
+        F.bool_or("below_raised").alias("below_raised"))
+
+    days = F.datediff("pickup_date", F.lit("1970-01-01"))
+    w = Window.partitionBy("service").orderBy(days).rangeBetween(-recent_days, -1)
+    mean = F.coalesce(F.sum("running_trips").over(w), F.lit(0)) / F.lit(float(recent_days))
+    service = Window.partitionBy("service")
+    judged = F.datediff("pickup_date", F.min("pickup_date").over(service)) >= recent_days
+    closed = F.col("pickup_date") < F.max("pickup_date").over(service)
+    banded = (state.withColumn("recent_mean", F.when(judged, mean))
+              .withColumn("band_lower", F.col("recent_mean") * F.lit(lower))
+              .withColumn("band_upper", F.col("recent_mean") * F.lit(upper))
+              .withColumn("is_above", F.coalesce((F.col("recent_mean") > 0)
+                                                 & (F.col("running_trips") > F.col("band_upper")), F.lit(False)))
+              .withColumn("is_below", F.coalesce(closed & (F.col("recent_mean") > 0)
+                                                 & (F.col("running_trips") < F.col("band_lower")), F.lit(False))))
+    fire = (F.when(F.col("is_above") & ~F.col("above_raised"), F.lit("above"))
+            .when(F.col("is_below") & ~F.col("below_raised"), F.lit("below")))
+    alerts = (banded.withColumn("alert", fire).filter(F.col("alert").isNotNull())
+              .withColumn("batch_id", F.lit(batch_id)).select(*ALERT_COLUMNS))
+    new_state = banded.select(
+        "service", "pickup_date", "running_trips",
+        (F.col("above_raised") | F.col("is_above")).alias("above_raised"),
+        (F.col("below_raised") | F.col("is_below")).alias("below_raised"))
+    return new_state, alerts
 
 
 def stream_volume_alerts(spark: SparkSession, feeds: Mapping[str, FeedStream], state_table: str,

@@ -146,3 +146,21 @@ def test_clean_stream_matches_batch_cleaning_rules(spark, feed_parts, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     streams.stream_clean_trips(spark, streams.feed_folders(inbox), f"{out}/c", f"{out}/q", ckpt)
     assert _same(streams.read_batch_table(spark, f"{out}/c", TRIP_COLUMNS), batch)
+
+
+def test_volume_alert_state_is_exact_across_restarts(spark, feed_parts, tmp_path):
+    data_dir, split = feed_parts
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    feeds = streams.feed_folders(inbox)
+    state, alerts, ckpt = str(tmp_path / "state"), str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    for wave in ([0, 1], [2], [3]):
+        _arrive(split, inbox, wave)
+        streams.stream_volume_alerts(spark, feeds, state, alerts, ckpt, files_per_batch=1)
+    snapshots = spark.read.parquet(state)
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    final = snapshots.filter(F.col("batch_id") == last).select(
+        "service", "pickup_date", F.col("running_trips").alias("trip_count"))
+    assert _same(final, series.daily_trip_counts(jobs.clean_trips(spark, data_dir)))
+    raised = spark.read.parquet(alerts)
+    assert raised.groupBy("service", "pickup_date", "alert").count().filter("count > 1").count() == 0
