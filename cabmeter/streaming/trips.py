@@ -221,14 +221,16 @@ ALERT_COLUMNS = ("service", "pickup_date", "running_trips", "recent_mean", "band
 
 
 def volume_alerts_for_batch(previous: DataFrame | None, batch_counts: DataFrame, batch_id: int,
-                            recent_days: int = 7, lower: float = 0.2, upper: float = 1.8):
+                            recent_days: int = 7, lower: float = 0.2, upper: float = 1.8,
+                            min_active_days: int = 5):
     """Merge one micro-batch's daily counts into the running state and find new alerts.
 
     ``previous`` is the state before this batch: per service and pickup date the
     running trip count and whether an ``above`` or ``below`` alert was already
-    raised. A day is compared with the mean of the ``recent_days`` calendar days
-    before it (days without trips count 0); days with less than ``recent_days`` of
-    history before them are not judged. An ``above`` alert is raised once, the first
+    raised. A day is compared with the mean daily count over the days with trips
+    among the ``recent_days`` calendar days before it, and judged only when at least
+    ``min_active_days`` of them had trips, so stray records from distant dates
+    never make a thin history look normal. An ``above`` alert is raised once, the first
     time a day's running count exceeds ``upper`` x that mean, while the day is still
     receiving trips; a ``below`` alert once, when a later day has started and the day
     stayed under ``lower`` x the mean. Returns the new state and this batch's alerts.
@@ -247,9 +249,10 @@ def volume_alerts_for_batch(previous: DataFrame | None, batch_counts: DataFrame,
 
     days = F.datediff("pickup_date", F.lit("1970-01-01"))
     w = Window.partitionBy("service").orderBy(days).rangeBetween(-recent_days, -1)
-    mean = F.coalesce(F.sum("running_trips").over(w), F.lit(0)) / F.lit(float(recent_days))
+    active = F.count(F.lit(1)).over(w)
+    mean = F.sum("running_trips").over(w) / active
     service = Window.partitionBy("service")
-    judged = F.datediff("pickup_date", F.min("pickup_date").over(service)) >= recent_days
+    judged = active >= min_active_days
     closed = F.col("pickup_date") < F.max("pickup_date").over(service)
     banded = (state.withColumn("recent_mean", F.when(judged, mean))
               .withColumn("band_lower", F.col("recent_mean") * F.lit(lower))
