@@ -143,3 +143,16 @@ def test_report_through_uris(spark, data_root, sources):
     rows = {r.result: r.row_count for r in jobs.read_trips_from_store(spark, f"{data_root}/sf0.001").collect()}
     expected = report.expected_results(spark, sources)
     assert rows == {k: f().count() for k, f in expected.items()}
+
+
+def test_command_line_report(spark, data_root, tmp_path, capsys):
+    from cabmeter.__main__ import main
+
+    folder = f"{data_root}/sf0.001"
+    code = main(["report", "--yellow", f"{folder}/yellow_trips.parquet", "--green",
+                 f"{folder}/green_trips.parquet", "--zones", f"{folder}/trip_zones.parquet",
+                 "--output", str(tmp_path), "--run-stamp", "cli"])
+    assert code == 0
+    lines = [ln for ln in capsys.readouterr().out.splitlines() if ln.startswith("task")]
+    assert len(lines) == 16
+    assert os.path.exists(os.path.join(str(tmp_path), "cli", "task10", "join", "_SUCCESS"))
