@@ -43,10 +43,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     Each iteration is one join of the rank vector to a fixed transition table and
     one aggregation by target node. The transition table holds each edge's share of
-    its source's out-weight, an edge of share 1/N from every dangling node to every
-    node, and a zero-share self row per node that carries the node's previous rank.
-    The rank vector has one row per node; it is broadcast when a row-count check
-    bounds it, and shuffled otherwise.
+    its source's out-weight and a zero-share self row per node that carries the
+    node's previous rank; the rank held by dangling nodes is summed by a scalar
+    subquery and spread evenly. The rank vector has one row per node; it is
+    broadcast when a row-count check bounds it, and shuffled otherwise.
     """
     nodes = materialize(nodes_of(edges))
     n = nodes.count()
@@ -55,20 +55,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     shares = edges.join(out_w, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"), F.lit(False).alias("self"))
-    dangling = nodes.join(out_w, nodes["node"] == out_w["src"], "left_anti")
-    spread = dangling.crossJoin(nodes.select(F.col("node").alias("dst"))).select(
-        F.col("node").alias("src"), "dst", F.lit(1.0 / n).alias("p"), F.lit(False).alias("self"))
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                           F.lit(0.0).alias("p"), F.lit(True).alias("self"))
-    transitions = materialize(shares.unionByName(spread).unionByName(selves))
+    transitions = materialize(shares.unionByName(selves))
+    dangling = materialize(nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti"))
     small = fits_in_rows(nodes, DEFAULT_BROADCAST_ROWS)
     ranks = materialize(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     teleport = (1.0 - damping) / n
     for _ in range(max_iter):
         side = F.broadcast(ranks) if small else ranks
+        lost = ranks.join(dangling, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         flow = transitions.join(side, transitions["src"] == side["node"])
         step = flow.groupBy(F.col("dst").alias("node")).agg(
-            (F.lit(teleport) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"),
+            (F.lit(teleport) + F.lit(damping) * (F.sum(F.col("rank") * F.col("p")) + lost / F.lit(float(n))))
+            .alias("rank"),
             F.max(F.when(F.col("self"), F.col("rank"))).alias("previous"))
         state, change = _step(step, F.sum(F.abs(F.col("rank") - F.col("previous"))))
         ranks = state.select("node", "rank")

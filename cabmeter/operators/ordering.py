@@ -60,6 +60,5 @@ def sample_exact(df: DataFrame, fraction: float = 0.5, seed: int = 1) -> DataFra
     order = [F.col("__key")] + [F.col(c).asc_nulls_first() for c in cols]
     numbered = row_index(keyed, order, name="__idx")
     # The numbered rows come from a checkpoint, so counting them reads no input again.
-    size = numbered.agg(F.bround(F.count(F.lit(1)) * F.lit(float(fraction)), 0).alias("__take"))
-    chosen = numbered.crossJoin(F.broadcast(size)).filter(F.col("__idx") < F.col("__take"))
-    return chosen.select(*cols)
+    take = numbered.agg(F.bround(F.count(F.lit(1)) * F.lit(float(fraction)), 0)).scalar()
+    return numbered.filter(F.col("__idx") < take).select(*cols)

@@ -87,12 +87,11 @@ def union_tagged(frames: Mapping[str, DataFrame], tag_col: str = "service") -> D
 def attach_scalar(df: DataFrame, aggregate: Column, name: str) -> DataFrame:
     """Put a whole-table aggregate of ``df`` on every row of ``df``.
 
-    The aggregate is one row, so broadcasting it is always safe; it is computed by
-    its own partial-and-final aggregation rather than a window over all rows, which
-    would send every row to one task.
+    The aggregate is a scalar subquery: computed once by its own partial-and-final
+    aggregation and handed to every task as a value, rather than a window over all
+    rows, which would send every row to one task.
     """
-    scalar = df.agg(aggregate.alias(name))
-    return df.crossJoin(F.broadcast(scalar))
+    return df.withColumn(name, df.agg(aggregate).scalar())
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -145,7 +145,8 @@ def daily_borough_series(enriched: DataFrame, start: str, end: str) -> DataFrame
                                       d.alias("c_date")).agg(F.count(F.lit(1)).alias("c_trips")))
     keys = counts.select(F.col("c_service").alias("service"),
                          F.col("c_borough").alias("pickup_borough")).distinct()
-    grid = keys.crossJoin(calendar_dates(enriched, start, end))
+    grid = keys.select("service", "pickup_borough", F.explode(
+        F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("pickup_date"))
     cond = ((grid["service"] == counts["c_service"])
             & grid["pickup_borough"].eqNullSafe(counts["c_borough"])
             & (grid["pickup_date"] == counts["c_date"]))

@@ -94,8 +94,8 @@ def rolling_7day_trips(trips: DataFrame, year: int = 2023, days: int = 7) -> Dat
     # The counts are used twice (for the services and for the values); checkpointing
     # the small table keeps the trips to one scan.
     counts = materialize(daily_trip_counts(in_year(trips, year)))
-    services = counts.select("service").distinct()
-    grid = services.crossJoin(calendar_dates(trips, start, end))
+    grid = counts.select("service").distinct().select(
+        "service", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("pickup_date"))
     series = grid.join(counts, ["service", "pickup_date"], "left").select(
         "service", "pickup_date", F.coalesce("trip_count", F.lit(0)).cast("long").alias("trip_count"))
     w = Window.partitionBy("service").orderBy("pickup_date").rowsBetween(-(days - 1), 0)

@@ -164,3 +164,36 @@ def test_volume_alert_state_is_exact_across_restarts(spark, feed_parts, tmp_path
     assert _same(final, series.daily_trip_counts(jobs.clean_trips(spark, data_dir)))
     raised = spark.read.parquet(alerts)
     assert raised.groupBy("service", "pickup_date", "alert").count().filter("count > 1").count() == 0
+
+
+def _raw_yellow_file(path, pickups):
+    """A raw yellow feed file with made-up trips picked up at the given times."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    n = len(pickups)
+    table = pa.table({
+        "tpep_pickup_datetime": pickups,
+        "tpep_dropoff_datetime": [p[:11] + "23:59:00" for p in pickups],
+        "passenger_count": [1.0] * n,
+        "trip_distance": [1.0] * n,
+        "PULocationID": pa.array([7] * n, pa.int64()),
+        "DOLocationID": pa.array([8] * n, pa.int64()),
+        "fare_amount": [10.0] * n,
+    })
+    pq.write_table(table, path)
+
+
+def test_hourly_counts_drop_rows_after_their_hour_closed(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    out, ckpt = str(tmp_path / "hourly"), str(tmp_path / "ckpt")
+    feeds = {"yellow": streams.FeedStream(inbox, "yellow_trips*")}
+    _raw_yellow_file(f"{inbox}/yellow_trips_0.parquet", ["2023-05-01 10:00:00", "2023-05-01 15:00:00"])
+    streams.stream_hourly_zone_counts(spark, feeds, out, ckpt, lateness="2 hours")
+    # 10:30 arrives after the watermark (15:00 - 2 h) closed hour 10; 18:00 closes hour 15.
+    _raw_yellow_file(f"{inbox}/yellow_trips_1.parquet", ["2023-05-01 10:30:00", "2023-05-01 18:00:00"])
+    streams.stream_hourly_zone_counts(spark, feeds, out, ckpt, lateness="2 hours")
+    rows = {(r.hour_start.hour, r.trip_count) for r in spark.read.parquet(out).collect()}
+    assert (10, 1) in rows and (15, 1) in rows
+    assert all(hour != 18 for hour, _ in rows)
