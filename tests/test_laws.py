@@ -144,3 +144,16 @@ def test_dataset_profile_against_counts(spark, data_dir):
         assert row.column_count == len(table.columns) + 6
         for col in table.columns + ["pickup_borough", "dropoff_service_zone"]:
             assert col in row.schema_ddl
+
+
+def test_sample_with_a_hot_duplicate(spark):
+    # Made-up rows: a third of them are one repeated row.
+    df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("v"))
+    full = {r.v: r["count"] for r in df.groupBy("v").count().collect()}
+    for seed in (1, 2, 3):
+        sample = sample_exact(df, 0.5, seed)
+        assert sample.count() == 1500
+        got = {r.v: r["count"] for r in sample.groupBy("v").count().collect()}
+        assert all(got[v] <= full[v] for v in got)
+        again = sample_exact(df.repartition(5), 0.5, seed)
+        assert sample.exceptAll(again).count() == 0 and again.exceptAll(sample).count() == 0
