@@ -42,12 +42,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     Returns ``node`` and ``pagerank``; ranks sum to 1.
 
     Each iteration is one join of the rank vector to a fixed transition table and
-    one aggregation by target node. The transition table holds each edge's share of
+    one aggregation by target node, over a shuffle sized by the node count. The transition table holds each edge's share of
     its source's out-weight and a zero-share self row per node that carries the
     node's previous rank; the rank held by dangling nodes is summed by a scalar
     subquery and spread evenly. The rank vector has one row per node; it is
     broadcast when a row-count check bounds it, and shuffled otherwise.
     """
+    edges = materialize(edges)
     nodes = materialize(nodes_of(edges))
     n = nodes.count()
     if n == 0:
@@ -57,6 +58,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"), F.lit(False).alias("self"))
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                           F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    # Shuffle width of an iteration, from the node count rather than the session's
+    # default, so a few hundred nodes do not fan out into hundreds of tiny tasks.
+    parts = max(1, min(4096, -(-n // 50_000)))
     transitions = materialize(shares.unionByName(selves))
     dangling = materialize(nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti"))
     small = fits_in_rows(nodes, DEFAULT_BROADCAST_ROWS)
@@ -64,8 +68,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     teleport = (1.0 - damping) / n
     for _ in range(max_iter):
         side = F.broadcast(ranks) if small else ranks
-        lost = ranks.join(dangling, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        flow = transitions.join(side, transitions["src"] == side["node"])
+        lost = (ranks.join(F.broadcast(dangling) if small else dangling, "node")
+                .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar())
+        flow = transitions.join(side, transitions["src"] == side["node"]).repartition(parts, "dst")
         step = flow.groupBy(F.col("dst").alias("node")).agg(
             (F.lit(teleport) + F.lit(damping) * (F.sum(F.col("rank") * F.col("p")) + lost / F.lit(float(n))))
             .alias("rank"),
@@ -83,6 +88,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     Min-label propagation: every node takes the smallest label among itself and its
     neighbours until no label changes. Returns ``node`` and ``component``.
     """
+    edges = materialize(edges)
     links = materialize(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
                         .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
                         .filter(F.col("a") != F.col("b")).distinct())
@@ -107,6 +113,7 @@ def hops_from(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame:
     Each step joins only the newest frontier to the edges and keeps nodes not seen
     before. Returns ``node`` and ``hops``; unreachable nodes are absent.
     """
+    edges = materialize(edges)
     arcs = materialize(edges.select("src", "dst").distinct())
     reached = materialize(nodes_of(edges).filter(F.col("node") == F.lit(source))
                           .select("node", F.lit(0).alias("hops")))
