@@ -3,7 +3,7 @@
 One pass over both raw feeds builds a *trip summary*: trips counted per service,
 cleaning outcome, pickup and dropoff borough, passenger count, pickup date and
 whether the trip is short and expensive. Its size is bounded by those key domains,
-not by the data, and it is checkpointed once. Twelve of the sixteen results are
+not by the data, and it is checkpointed once. Fourteen of the sixteen results are
 small aggregations of the summary; the row-level fare-per-mile and duration results
 read only their own month of yellow trips, and the scan skips the other months' row
 groups.
