@@ -59,10 +59,26 @@ def csv_scan(spark: SparkSession, path: str, types: dict[str, str] | None = None
     missing = [c for c in types if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
+    return df.select(*[_typed_text(F.col(c), types[c]).alias(c) if c in types else F.col(c)
                        for c in df.columns])
 
 
+_INTEGRAL = {"tinyint", "smallint", "int", "integer", "bigint", "long"}
+
+
+def _typed_text(text, type_name: str):
+    """Cast CSV text to a declared type, NULL when it does not fit.
+
+    Integral columns also accept whole numbers written with a decimal point, as
+    exporters often write ids and counts (``4.0`` is 4, ``4.5`` is NULL).
+    """
+    if type_name.lower() not in _INTEGRAL:
+        return text.try_cast(type_name)
+    as_double = text.try_cast("double")
+    whole = F.when(as_double == F.floor(as_double), as_double.try_cast(type_name))
+    return F.coalesce(text.try_cast(type_name), whole)
+
+
 def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Every column of a raw table, as stored (text for CSV)."""
     if fmt == "parquet":

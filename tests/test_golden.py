@@ -143,3 +143,42 @@ def test_empty_input_keeps_schema(session, fixture_dir):
     corr = durations.duration_distance_corr(durations.duration_vs_distance(trips)).first()
     assert corr.trip_count == 0 and corr.correlation is None
     assert series.daily_volume_anomalies(trips, fill_missing_days=True).filter("anomaly").count() == 0
+
+
+def test_csv_ids_with_decimal_point(spark, tmp_path):
+    from cabmeter.plans import zones as zone_plans
+
+    folder = str(tmp_path)
+    write_fixture(folder)
+    # Made-up feed whose ids were exported with a decimal point.
+    with open(f"{folder}/yellow_trips.csv", "w", encoding="utf-8") as fh:
+        fh.write("tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,"
+                 "PULocationID,DOLocationID,fare_amount\n"
+                 "2023-01-01 00:00:00,2023-01-01 00:10:00,1.0,1.0,4.0,2.5,10.0\n")
+    feeds, zone_lookup = _inputs(spark, folder)
+    row = zone_plans.enrich_zones(cleaning.clean_trips({"yellow": feeds["yellow"]}), zone_lookup).first()
+    assert row.pickup_location_id == 4 and row.pickup_borough == "Manhattan"
+    assert row.dropoff_location_id is None and row.dropoff_borough is None
+
+
+def test_mixed_headers_raise(spark, tmp_path):
+    from cabmeter.sources.feeds import csv_scan
+
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    # Made-up files of one feed with their columns in different orders.
+    (folder / "a.csv").write_text("PULocationID,fare_amount\n1,2.0\n", encoding="utf-8")
+    (folder / "b.csv").write_text("fare_amount,PULocationID\n3.0,4\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        csv_scan(spark, str(folder), {"PULocationID": "bigint", "fare_amount": "double"}).collect()
+
+
+def test_cleaned_trips_survive_a_csv_round_trip(spark, fixture_dir, tmp_path):
+    from cabmeter.schema import TRIP_SCHEMA
+    from cabmeter.sources.report_files import csv_sink, read_csv_result
+
+    feeds, _ = _inputs(spark, fixture_dir)
+    trips = cleaning.clean_trips(feeds)
+    csv_sink(trips, str(tmp_path / "trips"))
+    back = read_csv_result(spark, str(tmp_path / "trips"), TRIP_SCHEMA)
+    assert back.exceptAll(trips).count() == 0 and trips.exceptAll(back).count() == 0
