@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The only accepted text form of a trip time: yyyy-MM-dd HH:mm:ss, zero padded.
-WALLCLOCK_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# The only accepted text form of a trip time: yyyy-MM-dd HH:mm:ss, zero padded, nothing after it.
+WALLCLOCK_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

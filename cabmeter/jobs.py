@@ -9,6 +9,7 @@ pickup text, so Parquet row groups outside it are skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabmeter.plans import (
     approx,
@@ -99,11 +100,13 @@ def enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.borough_counts(enriched(spark, data_dir), "pickup")
+    return zones.borough_counts(enriched(spark, data_dir), "pickup").orderBy(
+        F.desc("trip_count"), "service", F.asc_nulls_last("pickup_borough"))
 
 
 def dropoff_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.borough_counts(enriched(spark, data_dir), "dropoff")
+    return zones.borough_counts(enriched(spark, data_dir), "dropoff").orderBy(
+        F.desc("trip_count"), "service", F.asc_nulls_last("dropoff_borough"))
 
 
 def top_pickup_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +236,8 @@ def monthly_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passenger_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fares.passenger_share(trips(spark, data_dir))
+    return fares.passenger_share(trips(spark, data_dir)).orderBy(
+        F.desc("trip_count"), "service", F.asc_nulls_last("passenger_count"))
 
 
 def passenger_share_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,20 +440,11 @@ def stream_sliding_pickup_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_hourly_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream-hourly")
-    streams.stream_hourly_zone_counts(spark, streams.feed_folders(data_dir), out, ckpt, year=YEAR)
+    streams.stream_hourly_zone_counts(spark, streams.feed_folders(data_dir), out, ckpt)
     return spark.read.parquet(out)
 
 
 def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream-alerts")
     streams.stream_volume_alerts(spark, streams.feed_folders(data_dir), f"{out}/state", f"{out}/alerts", ckpt)
-    alerts = f"{out}/alerts"
-    from cabmeter.sources.storage import path_exists
-    if not path_exists(spark, alerts):
-        return spark.createDataFrame([], streams_alert_schema())
-    return spark.read.parquet(alerts)
-
-
-def streams_alert_schema() -> str:
-    return ("service string, pickup_date date, running_trips bigint, recent_mean double, "
-            "band_lower double, band_upper double, alert string, batch_id int")
+    return spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{out}/alerts")

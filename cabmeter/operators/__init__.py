@@ -3,7 +3,6 @@
 from cabmeter.operators.relational import (
     attach_scalar,
     count_by,
-    fits_in_rows,
     lookup_join,
     share_of_total,
     top_k,
@@ -14,7 +13,6 @@ from cabmeter.operators.ordering import row_index, sample_exact
 __all__ = [
     "attach_scalar",
     "count_by",
-    "fits_in_rows",
     "lookup_join",
     "row_index",
     "sample_exact",

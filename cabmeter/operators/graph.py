@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cabmeter.operators.relational import DEFAULT_BROADCAST_ROWS, fits_in_rows, materialize
+from cabmeter.operators.relational import materialize
 
 
 def _step(df: DataFrame, measure: Column) -> tuple[DataFrame, float]:
@@ -33,8 +33,7 @@ def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
             .union(edges.select(F.col(dst).alias("node"))).distinct())
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     ``edges`` has columns ``src``, ``dst`` and ``weight`` with one row per distinct
@@ -42,11 +41,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     Returns ``node`` and ``pagerank``; ranks sum to 1.
 
     Each iteration is one join of the rank vector to a fixed transition table and
-    one aggregation by target node, over a shuffle sized by the node count. The transition table holds each edge's share of
-    its source's out-weight and a zero-share self row per node that carries the
-    node's previous rank; the rank held by dangling nodes is summed by a scalar
-    subquery and spread evenly. The rank vector has one row per node; it is
-    broadcast when a row-count check bounds it, and shuffled otherwise.
+    one aggregation by target node, whose partial sums are formed before the shuffle.
+    The transition table holds each edge's share of its source's out-weight and a
+    zero-share self row per node that carries the node's previous rank; the rank held
+    by dangling nodes is summed by a scalar subquery and spread evenly. With
+    ``damping`` below 1 every iteration shrinks the change, so the loop ends.
     """
     edges = materialize(edges)
     nodes = materialize(nodes_of(edges))
@@ -58,19 +57,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"), F.lit(False).alias("self"))
     selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
                           F.lit(0.0).alias("p"), F.lit(True).alias("self"))
-    # Shuffle width of an iteration, from the node count rather than the session's
-    # default, so a few hundred nodes do not fan out into hundreds of tiny tasks.
-    parts = max(1, min(4096, -(-n // 50_000)))
     transitions = materialize(shares.unionByName(selves))
     dangling = materialize(nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti"))
-    small = fits_in_rows(nodes, DEFAULT_BROADCAST_ROWS)
     ranks = materialize(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     teleport = (1.0 - damping) / n
-    for _ in range(max_iter):
-        side = F.broadcast(ranks) if small else ranks
-        lost = (ranks.join(F.broadcast(dangling) if small else dangling, "node")
-                .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar())
-        flow = transitions.join(side, transitions["src"] == side["node"]).repartition(parts, "dst")
+    while True:
+        lost = ranks.join(dangling, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        flow = transitions.join(ranks, transitions["src"] == ranks["node"])
         step = flow.groupBy(F.col("dst").alias("node")).agg(
             (F.lit(teleport) + F.lit(damping) * (F.sum(F.col("rank") * F.col("p")) + lost / F.lit(float(n))))
             .alias("rank"),
@@ -78,11 +71,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         state, change = _step(step, F.sum(F.abs(F.col("rank") - F.col("previous"))))
         ranks = state.select("node", "rank")
         if change < tol:
-            break
-    return ranks.select("node", F.col("rank").alias("pagerank"))
+            return ranks.select("node", F.col("rank").alias("pagerank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable node id per node of the undirected graph of ``edges``.
 
     Min-label propagation: every node takes the smallest label among itself and its
@@ -93,7 +85,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
                         .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
                         .filter(F.col("a") != F.col("b")).distinct())
     labels = materialize(nodes_of(edges).select("node", F.col("node").alias("component")))
-    for _ in range(max_iter):
+    while True:
         offers = (labels.join(links, labels["node"] == links["a"])
                   .groupBy(F.col("b").alias("node")).agg(F.min("component").alias("offer")))
         new, changed = _step(
@@ -103,11 +95,10 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
             F.count_if(F.col("component") != F.col("previous")))
         labels = new.drop("previous")
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
-def hops_from(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame:
+def hops_from(edges: DataFrame, source) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable node (breadth-first).
 
     Each step joins only the newest frontier to the edges and keeps nodes not seen
@@ -117,14 +108,14 @@ def hops_from(edges: DataFrame, source, max_iter: int = 100000) -> DataFrame:
     arcs = materialize(edges.select("src", "dst").distinct())
     reached = materialize(nodes_of(edges).filter(F.col("node") == F.lit(source))
                           .select("node", F.lit(0).alias("hops")))
-    frontier = reached
-    for depth in range(1, max_iter + 1):
+    frontier, depth = reached, 0
+    while True:
+        depth += 1
         step = (frontier.join(arcs, frontier["node"] == arcs["src"])
                 .select(F.col("dst").alias("node")).distinct())
         fresh, found = _step(step.join(reached, "node", "left_anti").select("node", F.lit(depth).alias("hops")),
                              F.count(F.lit(1)))
         if found == 0:
-            break
+            return reached
         reached = materialize(reached.unionByName(fresh))
         frontier = fresh
-    return reached

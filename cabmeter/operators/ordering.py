@@ -45,19 +45,21 @@ def row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",
     return numbered.select(index, *[F.col(c) for c in df.columns])
 
 
-def sample_exact(df: DataFrame, fraction: float = 0.5, seed: int = 1) -> DataFrame:
+def sample_exact(df: DataFrame, fraction: float = 0.5, seed: int = 1,
+                 hashed: Sequence[str] | None = None) -> DataFrame:
     """A seeded sample without replacement of exactly ``round_half_even(n * fraction)`` rows.
 
     Each row gets a pseudo-random key from a 64-bit hash of the seed and its own
-    values, so the choice depends only on the data and the seed, never on
-    partitioning. The sample is the rows with the smallest keys; identical rows share
+    values in ``hashed`` (all columns by default), so the choice depends only on the
+    data and the seed, never on partitioning. Leave out columns whose last digits depend
+    on the order of a sum. The sample is the rows with the smallest keys; identical rows share
     a key and are interchangeable, so a repeated row is taken at most as often as
     it occurs.
     """
     cols = df.columns
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).alias("__key")
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in hashed or cols]).alias("__key")
     keyed = df.select(key, *cols)
-    order = [F.col("__key")] + [F.col(c).asc_nulls_first() for c in cols]
+    order = [F.col("__key")] + [F.col(c).asc_nulls_first() for c in hashed or cols]
     numbered = row_index(keyed, order, name="__idx")
     # The numbered rows come from a checkpoint, so counting them reads no input again.
     take = numbered.agg(F.bround(F.count(F.lit(1)) * F.lit(float(fraction)), 0)).scalar()

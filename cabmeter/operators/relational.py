@@ -7,40 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task instead of shuffled;
-# at a few hundred bytes per row this keeps a broadcast to tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap whatever the
-    table's real size.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                columns: Mapping[str, str],
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                dim_fits: bool | None = None) -> DataFrame:
+                columns: Mapping[str, str]) -> DataFrame:
     """Left join ``fact`` to a dimension keyed by ``dim_key``.
 
     ``columns`` maps dimension columns to their names in the result, so the same
     dimension can be joined several times under different roles. Facts without a
     match keep NULL in those columns; the dimension key must be unique, so no fact
-    row is repeated. The dimension is broadcast only after checking that it has at
-    most ``max_broadcast_rows`` rows (or when the caller already checked and passes
-    ``dim_fits``); beyond that the planner's shuffle join is used.
+    row is repeated. The planner broadcasts the dimension while its size is below the
+    session's threshold, and shuffles it otherwise.
     """
     key = f"__{fact_key}_lookup"
     side = dim.select(F.col(dim_key).cast("long").alias(key),
                       *[F.col(src).alias(dst) for src, dst in columns.items()])
-    if dim_fits is None:
-        dim_fits = fits_in_rows(side, max_broadcast_rows)
-    if dim_fits:
-        side = F.broadcast(side)
     joined = fact.join(side, fact[fact_key].cast("long") == side[key], "left")
     return joined.drop(key)
 

@@ -72,7 +72,7 @@ def fare_per_mile_outliers(fares: DataFrame, above: float = 10000.0) -> DataFram
 
 def fare_per_mile_sample(fares: DataFrame, fraction: float = 0.5, seed: int = 1) -> DataFrame:
     """An exact-size seeded sample of the fare rows; ``mean_fpm`` keeps the full value."""
-    return sample_exact(fares, fraction, seed)
+    return sample_exact(fares, fraction, seed, [c for c in fares.columns if c != "mean_fpm"])
 
 
 def fare_per_mile_ranked(fares: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Month-by-month loads of labelled trips into a table partitioned by service and month.
 
-Each load selects the trips picked up in one month (the raw scan skips other
-months' row groups), labels them, and overwrites only the partitions it writes:
-dynamic partition overwrite replaces a reloaded month whole and leaves every other
-month alone. The new files are staged and moved into place at job commit, so a load
+Each load selects the trips picked up in the months asked for (the raw scan skips row
+groups before and after them), labels them, and overwrites only their partitions, so a
+reloaded month is replaced whole and every other month is left alone. The new files are staged and moved into place at job commit, so a load
 that fails part way leaves the table as it was.
 """
 
@@ -16,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions.timestamps import year_month_text
-from cabmeter.operators.relational import materialize
+from cabmeter.operators.relational import count_by, materialize
 from cabmeter.plans import cleaning, zones
 from cabmeter.plans.zones import ENRICHED_SQL
+from cabmeter.sources.storage import path_exists
 
 PARTITION_COLUMNS = ("service", "pickup_month")
 
@@ -35,45 +35,32 @@ def month_window(month: str) -> tuple[str, str]:
     return f"{year:04d}-{mon:02d}-01", f"{year:04d}-{mon:02d}-{last:02d}"
 
 
-def month_rows(feeds: Mapping[str, DataFrame], zone_lookup: DataFrame, month: str) -> DataFrame:
-    """Labelled trips with pickup in ``month``, plus the ``pickup_month`` partition column."""
-    trips = cleaning.clean_trips(feeds, month_window(month))
-    in_month = trips.filter(year_month_text("pickup_ts") == F.lit(month))
-    return zones.enrich_zones(in_month, zone_lookup).withColumn("pickup_month", F.lit(month))
-
-
-def load_month(feeds: Mapping[str, DataFrame], zone_lookup: DataFrame, month: str, table_path: str) -> None:
-    """Write one month into the partitioned table, replacing that month if present.
-
-    ``rebalance`` lets adaptive execution split a month holding a large share of the
-    rows into several files instead of one oversized writer task.
-    """
-    rows = month_rows(feeds, zone_lookup, month).hint("rebalance", *PARTITION_COLUMNS)
-    (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLUMNS)
-         .parquet(table_path))
+def month_rows(feeds: Mapping[str, DataFrame], zone_lookup: DataFrame, months: Iterable[str]) -> DataFrame:
+    """Labelled trips with pickup in ``months``, plus the ``pickup_month`` partition column."""
+    wanted = sorted(set(months))
+    trips = cleaning.clean_trips(feeds, (month_window(wanted[0])[0], month_window(wanted[-1])[1]))
+    in_months = trips.withColumn("pickup_month", year_month_text("pickup_ts")).filter(F.col("pickup_month").isin(wanted))
+    return zones.enrich_zones(in_months, zone_lookup)
 
 
 def load_months(spark: SparkSession, feeds: Mapping[str, DataFrame], zone_lookup: DataFrame,
                 months: Iterable[str], table_path: str) -> DataFrame:
-    """Load ``months`` in the given order (repeats allowed) and return the trips per
-    service and loaded month now in the table.
+    """Load ``months`` with one write and return the trips per service and loaded month now
+    in the table; a month without trips has no row.
 
-    The returned counts (one row per service and month) are checkpointed, so they
-    keep describing the table as this call left it even after later loads.
+    ``rebalance`` lets adaptive execution split a month holding a large share of the
+    rows into several files instead of one oversized writer task. A partition that gets
+    no rows, but has some from an earlier load, is overwritten with an empty one after
+    the rest is in place.
     """
-    loaded = []
-    for month in months:
-        load_month(feeds, zone_lookup, month, table_path)
-        loaded.append(month)
-    return materialize(table_month_counts(spark, table_path, loaded))
-
-
-def table_month_counts(spark: SparkSession, table_path: str, months: Iterable[str]) -> DataFrame:
-    """Rows per service and pickup month in the table, for the given months."""
-    table = spark.read.parquet(table_path)
     wanted = sorted(set(months))
-    return (table.filter(F.col("pickup_month").cast("string").isin(wanted))
-            .groupBy("service", F.col("pickup_month").cast("string").alias("pickup_month"))
-            .agg(F.count(F.lit(1)).alias("trip_count")))
+    rows = month_rows(feeds, zone_lookup, wanted)
+    counts = materialize(count_by(rows, *PARTITION_COLUMNS))
+    (rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLUMNS).parquet(table_path))
+    filled = {(r.service, r.pickup_month) for r in counts.collect()}
+    for service, month in sorted({(service, month) for service in feeds for month in wanted} - filled):
+        partition = f"{table_path.rstrip('/')}/service={service}/pickup_month={month}"
+        if path_exists(spark, partition):
+            spark.createDataFrame([], rows.drop(*PARTITION_COLUMNS).schema).write.mode("overwrite").parquet(partition)
+    return counts

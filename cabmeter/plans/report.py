@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabmeter.operators.ordering import row_index
+
 from cabmeter.functions.timestamps import pickup_date
 from cabmeter.operators.relational import materialize, share_of_total
 from cabmeter.plans import cleaning, durations, fares, series, zones
@@ -323,23 +325,23 @@ def resume_trip_report(spark: SparkSession, sources: TripSources, output_root: s
     return _publish(spark, sources, run_folder, resume=True, single_file_rows=single_file_rows)
 
 
-def same_rows(got: DataFrame, want: DataFrame, digits: int = 9) -> bool:
-    """True when two frames hold the same rows as multisets, doubles compared to
-    ``digits`` significant digits. One distributed aggregation: rows are tagged +1
-    and -1, summed per distinct row, and any non-zero sum is a difference."""
-    def canon(df: DataFrame) -> DataFrame:
-        cols = []
-        for f in df.schema.fields:
-            c = F.col(f.name)
-            if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-                c = F.format_string(f"%.{digits - 1}e", c)
-            cols.append(c.alias(f.name))
-        return df.select(*cols)
-
-    a = canon(got).withColumn("__side", F.lit(1))
-    b = canon(want.select(*got.columns)).withColumn("__side", F.lit(-1))
-    diff = a.unionByName(b).groupBy(*got.columns).agg(F.sum("__side").alias("__d"))
-    return diff.filter(F.col("__d") != 0).limit(1).count() == 0
+def same_rows(got: DataFrame, want: DataFrame, tolerance: float = 1e-9) -> bool:
+    """True when two frames hold the same rows as multisets, doubles within ``tolerance``
+    relative to the larger one.
+
+    Both sides are numbered in the order of their values, doubles last, and compared
+    row by row.
+    """
+    doubles = [f.name for f in got.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    exact = [c for c in got.columns if c not in doubles]
+    order = [F.asc_nulls_first(c) for c in exact + doubles]
+    a, b = (row_index(df.select(*got.columns), order, "__row").alias(side) for side, df in (("a", got), ("b", want)))
+    apart = F.col("a.__row").isNull() | F.col("b.__row").isNull()
+    for c in got.columns:
+        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
+        close = F.coalesce(F.abs(x - y) <= F.greatest(F.abs(x), F.abs(y)) * tolerance, F.lit(False)) if c in doubles else F.lit(False)
+        apart = apart | ~(x.eqNullSafe(y) | close)
+    return a.join(b, F.col("a.__row") == F.col("b.__row"), "full").filter(apart).isEmpty()
 
 
 def load_report(spark: SparkSession, run_folder: str,

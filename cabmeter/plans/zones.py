@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from cabmeter.functions.numbers import safe_ratio
 from cabmeter.functions.timestamps import year_month_text
 from cabmeter.operators.relational import (
-    DEFAULT_BROADCAST_ROWS,
     count_by,
-    fits_in_rows,
     lookup_join,
     share_of_total,
     top_k,
@@ -114,19 +112,16 @@ _LABELS = {"Borough": "borough", "Zone": "zone", "service_zone": "service_zone"}
 AIRPORT_SERVICE_ZONES = ("Airports", "Airfield")
 
 
-def enrich_zones(trips: DataFrame, zones: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add borough, zone and service zone of the pickup and the dropoff location.
 
     Two left joins to the lookup, each with its columns prefixed by the trip end, so
     nothing is ambiguous. Unknown ids give NULL labels; zone text is copied exactly.
     """
-    fits = fits_in_rows(zones, max_broadcast_rows)
     out = trips
     for role in ("pickup", "dropoff"):
         out = lookup_join(out, zones, f"{role}_location_id", "LocationID",
-                          {src: f"{role}_{dst}" for src, dst in _LABELS.items()},
-                          dim_fits=fits)
+                          {src: f"{role}_{dst}" for src, dst in _LABELS.items()})
     return out
 
 
@@ -237,8 +232,7 @@ def median_fare_by_borough(enriched: DataFrame, year: int = 2023) -> DataFrame:
     return exact_lower_median(in_year, ["service", "pickup_borough"], "fare_amount", "median_fare")
 
 
-def zone_activity(trips: DataFrame, zones: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def zone_activity(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups and dropoffs per service for every zone of the lookup, used or not.
 
     Trips are first reduced to counts per (service, end, id), which is at most a
@@ -262,8 +256,7 @@ def zone_activity(trips: DataFrame, zones: DataFrame,
                          *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s) for s in slots])
 
 
-def unmatched_location_ids(trips: DataFrame, zones: DataFrame,
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def unmatched_location_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Location ids used by trips that the lookup does not know, with use per end."""
     ends = trips.select(
         "service",
@@ -275,7 +268,5 @@ def unmatched_location_ids(trips: DataFrame, zones: DataFrame,
         F.sum("e.p").cast("long").alias("pickup_count"),
         F.sum("e.d").cast("long").alias("dropoff_count"))
     known = zones.select(F.col("LocationID").cast("long").alias("__known"))
-    if fits_in_rows(known, max_broadcast_rows):
-        known = F.broadcast(known)
     unmatched = counts.join(known, counts["location_id"].cast("long") == known["__known"], "left_anti")
     return unmatched

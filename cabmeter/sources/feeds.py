@@ -88,7 +88,8 @@ def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.format(fmt).load(path)
 
 
-def _select_declared(df: DataFrame, types: dict[str, str], where: str) -> DataFrame:
+def declared_columns(df: DataFrame, types: dict[str, str], where: str) -> DataFrame:
+    """The columns named in ``types``, cast to their types where stored otherwise."""
     missing = [c for c in types if c not in df.columns]
     if missing:
         raise ValueError(f"{where}: missing columns {missing}")
@@ -102,12 +103,12 @@ def read_feed(spark: SparkSession, sources: TripSources, service: str) -> DataFr
     types = raw_declared_types(service)
     if sources.fmt == "csv":
         return csv_scan(spark, path, types).select(*types)
-    return _select_declared(read_raw_table(spark, path, sources.fmt), types, path)
+    return declared_columns(read_raw_table(spark, path, sources.fmt), types, path)
 
 
 def read_zones(spark: SparkSession, sources: TripSources) -> DataFrame:
     """The zone lookup with declared types."""
     if sources.fmt == "csv":
         return csv_scan(spark, sources.zones, ZONE_DECLARED_TYPES).select(*ZONE_DECLARED_TYPES)
-    return _select_declared(read_raw_table(spark, sources.zones, sources.fmt),
+    return declared_columns(read_raw_table(spark, sources.zones, sources.fmt),
                             ZONE_DECLARED_TYPES, sources.zones)

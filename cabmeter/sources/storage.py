@@ -24,6 +24,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """True when some file or folder matches a path with wildcards."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` committed (its success marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

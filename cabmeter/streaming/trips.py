@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from cabmeter.operators.relational import count_by, materialize
 from cabmeter.plans import cleaning, series, zones
 from cabmeter.plans.cleaning import ASSESSED_SQL
 from cabmeter.schema import SERVICES, TRIP_COLUMNS, raw_declared_types
+from cabmeter.sources.feeds import declared_columns
+from cabmeter.sources.storage import any_match
 
 
 # Once every raw row has been processed, the streams hold exactly the batch answers.
@@ -37,7 +40,7 @@ FROM w GROUP BY ALL"""
 
 @dataclass(frozen=True)
 class FeedStream:
-    """Where a feed's raw files arrive: a folder and a file name pattern."""
+    """Where a feed's raw files arrive: the pattern names files or folders of files."""
 
     folder: str
     pattern: str = "*.parquet"
@@ -45,22 +48,27 @@ class FeedStream:
 
 
 def feed_folders(folder: str) -> dict[str, FeedStream]:
-    """Both feeds arriving in one folder as ``yellow_trips*`` and ``green_trips*`` files."""
+    """Both feeds arriving in one folder as ``yellow_trips*`` and ``green_trips*``, files or folders."""
     return {svc: FeedStream(folder, f"{svc}_trips*") for svc in SERVICES}
 
 
 def read_feed_stream(spark: SparkSession, feed: FeedStream, service: str,
                      files_per_batch: int | None = None) -> DataFrame:
     """A stream of the raw rows of one feed, with the declared types of the columns the
-    trip table needs (read by name)."""
+    trip table needs (read by name). Parquet files that are there at the start tell how
+    the columns are stored; without any, the declared types are expected."""
     types = raw_declared_types(service)
     schema = T.StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in types.items()))
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", feed.pattern)
+    path = f"{feed.folder.rstrip('/')}/{feed.pattern}"
+    if feed.fmt == "parquet" and any_match(spark, path):
+        stored = spark.read.parquet(path).schema
+        schema = T.StructType([stored[c] if c in stored.names else schema[c] for c in types])
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if feed.fmt == "csv":
-        return reader.option("header", "true").csv(feed.folder)
-    return reader.format(feed.fmt).load(feed.folder)
+        return reader.option("header", "true").csv(path)
+    return declared_columns(reader.format(feed.fmt).load(path), types, path)
 
 
 def assessed_stream(spark: SparkSession, feeds: Mapping[str, FeedStream],
@@ -192,20 +200,20 @@ def stream_sliding_pickup_counts(spark: SparkSession, feeds: Mapping[str, FeedSt
 
 
 def stream_hourly_zone_counts(spark: SparkSession, feeds: Mapping[str, FeedStream], output: str,
-                              checkpoint: str, lateness: str = "2 hours", year: int | None = 2023,
+                              checkpoint: str, lateness: str = "2 hours",
                               files_per_batch: int | None = None, trigger_once: bool = True):
     """Pickups per service, zone and hour, each hour closed and appended once the
     watermark (latest pickup seen minus ``lateness``) passes its end; rows arriving
     after their hour closed are dropped.
 
-    Pickups outside ``year`` are left out before the watermark, so one stray record
-    from a far later year cannot close every hour of the real period.
+    Each feed has its own watermark and the slower one decides, so a feed that lags
+    behind the other loses nothing. A pickup time far ahead of the others closes all
+    hours before it for the batches that follow.
     """
-    trips = clean_stream(spark, feeds, files_per_batch)
-    if year is not None:
-        trips = trips.filter(F.year("pickup_ts") == year)
-    timed = trips.withColumn("event_time", wallclock_instant("pickup_ts"))
-    counts = (timed.withWatermark("event_time", lateness)
+    timed = [clean_stream(spark, {svc: feed}, files_per_batch)
+             .withColumn("event_time", wallclock_instant("pickup_ts")).withWatermark("event_time", lateness)
+             for svc, feed in feeds.items()]
+    counts = (reduce(DataFrame.unionByName, timed)
               .groupBy("service", "pickup_location_id", F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("trip_count"))
               .select("service", "pickup_location_id",
@@ -216,6 +224,10 @@ def stream_hourly_zone_counts(spark: SparkSession, feeds: Mapping[str, FeedStrea
     return _run(writer, trigger_once)
 
 
+STATE_SCHEMA = ("service string, pickup_date date, running_trips bigint, above_raised boolean, "
+                "below_raised boolean, batch_id int")
+ALERT_SCHEMA = ("service string, pickup_date date, running_trips bigint, recent_mean double, "
+                "band_lower double, band_upper double, alert string, batch_id int")
 ALERT_COLUMNS = ("service", "pickup_date", "running_trips", "recent_mean", "band_lower",
                  "band_upper", "alert", "batch_id")
 
@@ -289,12 +301,8 @@ def stream_volume_alerts(spark: SparkSession, feeds: Mapping[str, FeedStream], s
         counts = count_by(batch, "service", pickup_date().alias("pickup_date"))
         previous = None
         if batch_id > 0:
-            try:
-                snap = spark.read.parquet(state_table).filter(F.col("batch_id") == batch_id - 1)
-                previous = materialize(snap.drop("batch_id"))
-            except Exception as err:  # no snapshot yet: nothing has been counted
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
+            snapshots = spark.read.schema(STATE_SCHEMA).parquet(state_table)
+            previous = materialize(snapshots.filter(F.col("batch_id") == batch_id - 1).drop("batch_id"))
         state, alerts = volume_alerts_for_batch(previous, counts, batch_id, **band)
         state = materialize(state)
         _overwrite_batch(state, state_table, batch_id)

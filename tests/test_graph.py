@@ -98,3 +98,9 @@ def test_zone_graph_against_python(spark, trip_graph):
                 queue.append(v)
     got_hops = {r.location_id: r.hops for r in jobs.zone_hops_from_hub(spark, data_dir).collect()}
     assert got_hops == dist
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(40).selectExpr("id as src", "id + 1 as dst", "1L as weight")
+    labels = connected_components(chain).collect()
+    assert len(labels) == 41 and {r.component for r in labels} == {0}

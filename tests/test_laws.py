@@ -157,3 +157,11 @@ def test_sample_with_a_hot_duplicate(spark):
         assert all(got[v] <= full[v] for v in got)
         again = sample_exact(df.repartition(5), 0.5, seed)
         assert sample.exceptAll(again).count() == 0 and again.exceptAll(sample).count() == 0
+
+
+def test_times_end_where_their_text_ends(spark):
+    from cabmeter.functions.timestamps import parse_wallclock
+
+    texts = ["2023-01-01 00:00:00", "2023-01-01 00:00:00\n", "2023-01-01 00:00:00\r\n", "\n2023-01-01 00:00:00"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_wallclock("t").isNotNull().alias("ok"))
+    assert [r.ok for r in rows.collect()] == [True, False, False, False]

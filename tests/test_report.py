@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabmeter import jobs
 from cabmeter.plans import loads, report
 from cabmeter.sources.feeds import TripSources
+from cabmeter.sources.report_files import csv_sink, read_csv_result
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +99,42 @@ def test_resume_finishes_a_stopped_run(spark, sources, tmp_path):
     assert all(r.equal for r in report.load_report(spark, run, report.expected_results(spark, sources)).collect())
 
 
+def month_counts(spark, table):
+    rows = spark.read.parquet(table).groupBy("service", F.col("pickup_month").cast("string").alias("month")).count().collect()
+    return {(r.service, r.month): r["count"] for r in rows}
+
+
+def test_reload_without_rows_of_a_service_empties_its_month(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    feeds, zone_lookup = jobs.feeds(spark, data_dir), jobs.zone_table(spark, data_dir)
+    table = str(tmp_path / "trips")
+    loads.load_months(spark, feeds, zone_lookup, ["2023-03", "2023-04"], table)
+    before = month_counts(spark, table)
+    no_green = feeds | {"green": feeds["green"].filter("false")}
+    again = loads.load_months(spark, no_green, zone_lookup, ["2023-03"], table).collect()
+    assert [(r.service, r.pickup_month) for r in again] == [("yellow", "2023-03")]
+    assert month_counts(spark, table) == {k: v for k, v in before.items() if k != ("green", "2023-03")}
+
+
+def test_month_without_trips_in_a_new_table(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    loaded = loads.load_months(spark, jobs.feeds(spark, data_dir), jobs.zone_table(spark, data_dir), ["1999-01"], str(tmp_path / "t"))
+    assert loaded.count() == 0
+
+
+@pytest.mark.parametrize("text", [" outer ", "", 'a "quoted", text', "two\nlines", "back\\slash", None])
+def test_text_survives_a_result_file(spark, tmp_path, text):
+    df = spark.createDataFrame([(text, 1.5)], "borough string, value double")
+    csv_sink(df, str(tmp_path / "r"))
+    assert read_csv_result(spark, str(tmp_path / "r"), df.schema).collect() == df.collect()
+
+
+def test_doubles_compare_within_relative_tolerance(spark):
+    base = spark.createDataFrame([("a", 1.0)], "k string, v double")
+    near, far = (spark.createDataFrame([("a", v)], "k string, v double") for v in (1.0 + 5e-10, 1.0 + 3e-9))
+    assert report.same_rows(base, near) and not report.same_rows(base, far)
+
+
 def test_monthly_loads_replace_months(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     feeds, zone_lookup = jobs.feeds(spark, data_dir), jobs.zone_table(spark, data_dir)
@@ -111,8 +148,7 @@ def test_monthly_loads_replace_months(spark, data_root, tmp_path):
     assert {(r.service, r.pickup_month): r.trip_count for r in first.collect()} == want
     assert {(r.service, r.pickup_month): r.trip_count for r in again.collect()} == {
         k: v for k, v in want.items() if k[1] == "2023-01"}
-    assert {(r.service, r.pickup_month): r.trip_count
-            for r in loads.table_month_counts(spark, table, ["2023-01", "2023-03"]).collect()} == want
+    assert month_counts(spark, table) == want
     assert sorted(os.listdir(os.path.join(table, "service=yellow"))) == ["pickup_month=2023-01", "pickup_month=2023-03"]
 
 
@@ -120,12 +156,12 @@ def test_failed_load_leaves_table(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     feeds, zone_lookup = jobs.feeds(spark, data_dir), jobs.zone_table(spark, data_dir)
     table = str(tmp_path / "trips")
-    loads.load_month(feeds, zone_lookup, "2023-02", table)
+    loads.load_months(spark, feeds, zone_lookup, ["2023-02"], table)
     before = spark.read.parquet(table).count()
     # A feed whose distance column cannot be cast: the job fails before commit.
     broken = {"yellow": feeds["yellow"].withColumn("trip_distance", F.raise_error(F.lit("made-up failure")))}
     with pytest.raises(Exception):
-        loads.load_month(broken, zone_lookup, "2023-02", table)
+        loads.load_months(spark, broken, zone_lookup, ["2023-02"], table)
     assert spark.read.parquet(table).count() == before
 
 

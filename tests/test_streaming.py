@@ -103,8 +103,7 @@ def test_hourly_zone_counts_close_hours(spark, feed_parts, tmp_path):
     out, ckpt = str(tmp_path / "hourly"), str(tmp_path / "hourly-ckpt")
     streams.stream_hourly_zone_counts(spark, streams.feed_folders(inbox), out, ckpt, files_per_batch=1)
     got = spark.read.parquet(out)
-    trips = jobs.clean_trips(spark, data_dir).filter(F.year("pickup_ts") == 2023)
-    exact = (trips.groupBy("service", "pickup_location_id",
+    exact = (jobs.clean_trips(spark, data_dir).groupBy("service", "pickup_location_id",
                            F.date_trunc("hour", "pickup_ts").alias("hour_start"))
              .agg(F.count(F.lit(1)).alias("exact")))
     joined = got.join(exact, ["service", "pickup_location_id", "hour_start"], "left")
@@ -197,3 +196,24 @@ def test_hourly_counts_drop_rows_after_their_hour_closed(spark, tmp_path):
     rows = {(r.hour_start.hour, r.trip_count) for r in spark.read.parquet(out).collect()}
     assert (10, 1) in rows and (15, 1) in rows
     assert all(hour != 18 for hour, _ in rows)
+
+
+def test_feeds_as_folders_of_files(spark, data_root, scratch):
+    """Streams over folders of several files, one file at a time, equal the batch answers."""
+    for name in ("yellow_trips", "green_trips"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    feeds = streams.feed_folders(scratch)
+    streams.stream_daily_counts(spark, feeds, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    want = jobs.daily_trip_counts(spark, f"{data_root}/sf0.001")
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_feed_with_stored_timestamps(spark, data_root, scratch):
+    for svc, prefix in (("yellow", "tpep"), ("green", "lpep")):
+        raw = spark.read.parquet(f"{data_root}/sf0.001/{svc}_trips.parquet")
+        times = {c: F.col(c).try_cast("timestamp_ntz") for c in (f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime")}
+        raw.withColumns(times).write.parquet(f"{scratch}/{svc}_trips.parquet")
+    streams.stream_daily_counts(spark, streams.feed_folders(scratch), f"{scratch}/out", f"{scratch}/ckpt")
+    want = jobs.daily_trip_counts(spark, scratch)
+    assert spark.read.parquet(f"{scratch}/out").exceptAll(want).isEmpty() and want.count() > 0
