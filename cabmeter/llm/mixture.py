@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cabmeter.llm.frames import free_name
 
 WORD = r"[^\x20\x09-\x0D]+"
+CELLS_PER_TASK = 500_000
 
 
 def text_topic(text: Column) -> Column:
@@ -39,13 +40,21 @@ def _target_share(name: str, target: dict | None, evenness: float, cells: DataFr
     return cells.join(values, cells[name].eqNullSafe(values["value"])).drop("value")
 
 
+def _parts(cells: DataFrame) -> int:
+    """Cells are few beside documents, so they lie in as few partitions as their number asks for."""
+    return -(-cells.count() // CELLS_PER_TASK) or 1
+
+
 def rake(cells: DataFrame, names: list[str], tolerance: float = 1e-6) -> DataFrame:
     """Fit ``weight`` of the cells to the shares in ``<name>_share`` for each of ``names``.
 
     Ends once a whole sweep moves less than ``tolerance`` of all weight. If the targets
     contradict each other, because combinations are missing, the columns named last fit best.
+    While one partition holds all cells, a sweep needs no shuffle.
     """
+    parts = _parts(cells)
     while True:
+        cells = cells.coalesce(parts)
         before = F.col("weight")
         swept = cells.withColumn("held", before)
         for name in names:
@@ -81,6 +90,7 @@ def sample_mixture(documents: DataFrame, targets: dict[str, dict | None], id_col
     labels = [f"k{i}" for i in range(len(names))]
     cells = (documents.select(*keys, F.regexp_count(text_column, F.lit(WORD)).alias("n"))
              .groupBy(*labels).agg(F.sum("n").cast("double").alias("words")).where("words > 0").checkpoint())
+    cells = cells.coalesce(_parts(cells))
     total = cells.agg(F.sum("words").alias("total"))
     cells = cells.withColumn("weight", F.col("words") / total.scalar()).withColumn("present", F.col("weight"))
     for label, name in zip(labels, names):
