@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.llm.frames import free_name
+from cabmeter.sources.storage import work_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 CELLS_PER_TASK = 500_000
@@ -98,6 +99,10 @@ def sample_mixture(documents: DataFrame, targets: dict[str, dict | None], id_col
     wanted = F.col("weight") / F.col("present") * share_of_words
     factors = rake(cells.checkpoint(), labels).select(*labels, wanted.alias("wanted")).where("wanted > 0")
 
+    # Spark knows the size of a written table, so it can spare the documents a shuffle where that is small.
+    path = work_folder(documents.sparkSession, "mixture")
+    factors.write.parquet(path)
+    factors = documents.sparkSession.read.parquet(path)
     factors = factors.toDF(*[free_name(documents.columns, name) for name in factors.columns])
     *cell, wanted_name = factors.columns
     same = reduce(Column.__and__, [documents[name].cast("string").eqNullSafe(F.col(label)) for name, label in zip(names, cell)])
