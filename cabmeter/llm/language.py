@@ -91,22 +91,24 @@ class LanguageModel:
 def separate(frequencies: np.ndarray, sides: np.ndarray, cost: float = 10.0, tolerance: float = 0.01) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear support vector machine; ``sides`` are 1 and -1.
 
-    Dual coordinate descent on the squared hinge loss, until no step changes much.
+    Dual coordinate descent on the squared hinge loss, until no step changes much. The products
+    of all rows with each other are worked out once, so a step costs one number per row.
     """
     scale = 1 / np.sqrt(frequencies.mean(axis=0) + 1e-4)
-    rows = np.hstack([frequencies * scale, np.ones((len(sides), 1))])
-    norms = (rows ** 2).sum(axis=1) + 0.5 / cost
-    weights, pull = np.zeros(rows.shape[1]), np.zeros(len(rows))
+    rows = np.hstack([frequencies * scale, np.ones((len(sides), 1))]) * sides[:, None]
+    products = rows @ rows.T
+    products[np.diag_indices(len(rows))] += 0.5 / cost
+    norms, pull, slopes = products.diagonal().tolist(), [0.0] * len(rows), np.full(len(rows), -1.0)
     order, largest = np.random.default_rng(1), np.inf
     while largest > tolerance:
         largest = 0.0
-        for i in order.permutation(len(rows)):
-            slope = sides[i] * (rows[i] @ weights) - 1 + pull[i] * 0.5 / cost
-            step = max(pull[i] - slope / norms[i], 0.0) - pull[i]
+        for i in order.permutation(len(rows)).tolist():
+            step = max(pull[i] - slopes.item(i) / norms[i], 0.0) - pull[i]
             if step:
                 pull[i] += step
-                weights += step * sides[i] * rows[i]
+                slopes += step * products[i]
                 largest = max(largest, abs(step) * norms[i])
+    weights = np.array(pull) @ rows
     return weights[:-1] * scale, float(weights[-1])
 
 
@@ -138,15 +140,15 @@ def learn_languages(texts: DataFrame, text_column: str = "text", language_column
     """Train on at most ``texts_per_language`` texts of each language, chosen by a hash of the text.
 
     The hash first thins each language to about twice that number, so that few texts move.
-    Rows without a language or without letters teach nothing. Repeated texts may be chosen
-    more than once.
+    Rows without a language or without letters teach nothing. Repeated texts of a language
+    teach once, so a group of copies can't fill the sample.
     """
     rows = texts.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     rows = rows.where("lang is not null and text is not null")
     drawn = F.xxhash64(F.lit(seed), "text")
     counts = rows.groupBy("lang").count().collect()
     share = F.coalesce(*[F.when(F.col("lang") == row.lang, 2.0 * texts_per_language / row["count"]) for row in counts], F.lit(0.0))
-    few = rows.where(F.shiftrightunsigned(drawn, 11) / float(1 << 53) < share)
+    few = rows.where(F.shiftrightunsigned(drawn, 11) / float(1 << 53) < share).distinct()
     turn = Window.partitionBy("lang").orderBy(drawn)
     chosen = few.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= texts_per_language)
     family = F.coalesce(*[F.when(F.col("lang").isin(members), name) for name, members in FAMILIES.items()], F.col("lang"))
