@@ -8,6 +8,8 @@ pickup text, so Parquet row groups outside it are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from cabmeter.plans import (
 from cabmeter.schema import ENRICHED_COLUMNS, SERVICES, TRIP_COLUMNS
 from cabmeter.streaming import trips as streams
 from cabmeter.sources.feeds import TripSources, read_feed, read_raw_table, read_zones
+from cabmeter.sources.object_store import StoreConfig, apply_to_session
 from cabmeter.sources.storage import work_folder
 
 YEAR = 2023
@@ -360,7 +363,7 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.trip_duration_model(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)[1]
+    return models.trip_duration_model(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
 
 
 # Publishing and loading
@@ -388,14 +391,17 @@ def monthly_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_months(spark, feeds(spark, data_dir), zone_table(spark, data_dir), months, table)
 
 
-def read_trips_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report read from and written to URIs, as with an object store.
+def read_trips_from_store(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                          stores: Sequence[StoreConfig] = ()) -> DataFrame:
+    """The report, read from one store and written to another.
 
-    Given ``s3a://`` URIs and the session settings of ``sources.object_store`` this
-    runs against a store; here ``data_dir`` may be any URI the session can read.
+    ``data_dir`` and ``output_root`` are URIs that the session can reach, such as
+    ``s3a://`` ones; ``stores`` says how to reach their buckets. Without an output root
+    the report goes into a fresh folder under the session's checkpoint directory.
     """
+    apply_to_session(spark, *stores)
     uri = data_dir if "://" in data_dir else "file://" + data_dir
-    root = work_folder(spark, "store-report")
+    root = output_root or work_folder(spark, "store-report")
     return report.full_trip_report(spark, TripSources.in_folder(uri), root)
 
 

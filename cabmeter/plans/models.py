@@ -36,11 +36,12 @@ FARE_REGRESSION_SQL = f"""WITH {ASSESSED_SQL}, r AS ({_FARE_ROWS}), m AS (
          covar_samp(x1, x1) AS s11, covar_samp(x2, x2) AS s22, covar_samp(x1, x2) AS s12,
          covar_samp(x1, y) AS s1y, covar_samp(x2, y) AS s2y, covar_samp(y, y) AS syy FROM r),
   b AS (SELECT *, s11 * s22 - s12 * s12 AS det FROM m),
-  c AS (SELECT n, my, m1, m2, s1y, s2y, syy,
+  c AS (SELECT n, my, m1, m2, s11, s22, s1y, s2y, syy,
           CASE WHEN det > 1e-12 * s11 * s22 THEN (s22 * s1y - s12 * s2y) / det END AS per_mile,
           CASE WHEN det > 1e-12 * s11 * s22 THEN (s11 * s2y - s12 * s1y) / det END AS per_hour FROM b)
 SELECT n AS trip_count, my - per_mile * m1 - per_hour * m2 AS intercept, per_mile, per_hour,
-  CASE WHEN syy > 0 THEN (per_mile * s1y + per_hour * s2y) / syy END AS r2 FROM c"""
+  CASE WHEN syy > 0 THEN CASE WHEN per_mile IS NOT NULL THEN (per_mile * s1y + per_hour * s2y) / syy
+    WHEN s11 > 0 THEN s1y * s1y / (s11 * syy) WHEN s22 > 0 THEN s2y * s2y / (s22 * syy) ELSE 0 END END AS r2 FROM c"""
 
 
 def duration_distance_fit(durations: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def fare_regression(trips: DataFrame, year: int = 2023) -> DataFrame:
 
     Solved from the 2 x 2 sample covariance matrix of the features (centred normal
     equations); coefficients are NULL when that matrix is singular, i.e. the fit is
-    not unique.
+    not unique. R squared is defined even then: one feature explains all that both do.
     """
     r = fare_regression_rows(trips, year)
     m = r.agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("my"), F.avg("x1").alias("m1"),
@@ -89,16 +90,20 @@ def fare_regression(trips: DataFrame, year: int = 2023) -> DataFrame:
         F.col("n").alias("trip_count"),
         (F.col("my") - F.col("per_mile") * F.col("m1") - F.col("per_hour") * F.col("m2")).alias("intercept"),
         "per_mile", "per_hour",
-        F.when(F.col("syy") > 0, (F.col("per_mile") * F.col("s1y") + F.col("per_hour") * F.col("s2y"))
-               / F.col("syy")).alias("r2"))
+        F.when(F.col("syy") > 0, F.when(
+            F.col("per_mile").isNotNull(), F.col("per_mile") * F.col("s1y") + F.col("per_hour") * F.col("s2y"))
+            .when(F.col("s11") > 0, F.col("s1y") * F.col("s1y") / F.col("s11"))
+            .when(F.col("s22") > 0, F.col("s2y") * F.col("s2y") / F.col("s22"))
+            .otherwise(0.0) / F.col("syy")).alias("r2"))
 
 
 WEEK_SLOTS = 7 * 24
 
 
-def weekly_profiles(trips: DataFrame, year: int = 2023) -> DataFrame:
-    """Per pickup zone: its trips in ``year`` and the share of them in each of the 168
-    (weekday, hour) slots, as an ML vector ``profile``.
+def weekly_profiles(trips: DataFrame, year: int = 2023, usual_trips: int = WEEK_SLOTS) -> DataFrame:
+    """Per pickup zone: its trips in ``year``, the share of them in each of the 168
+    (weekday, hour) slots, and ``profile``, an ML vector of these shares after adding
+    ``usual_trips`` trips spread like those of all zones, which steadies quiet zones.
 
     Counts are aggregated per (zone, slot) first; a zone's profile then gathers at
     most 168 numbers.
@@ -106,27 +111,41 @@ def weekly_profiles(trips: DataFrame, year: int = 2023) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
     slot = ((F.weekday("pickup_ts") * 24) + F.hour("pickup_ts")).alias("slot")
-    counts = (in_year(trips, year).groupBy("pickup_location_id", slot)
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(in_year(trips, year).groupBy("pickup_location_id", slot)
+                         .agg(F.count(F.lit(1)).alias("n")))
+
+    def per_slot(n):
+        return F.map_from_entries(F.collect_list(F.struct("slot", n)))
+
+    usual = counts.groupBy("slot").agg(F.sum("n").alias("n")).agg(per_slot("n").alias("usual"))
     zones = counts.groupBy("pickup_location_id").agg(
-        F.sum("n").alias("trip_count"),
-        F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("slots"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(WEEK_SLOTS - 1)),
-                        lambda i: F.coalesce(F.element_at("slots", i), F.lit(0)).cast("double")
-                        / F.col("trip_count"))
-    return zones.select("pickup_location_id", F.col("trip_count").cast("long"),
-                        dense.alias("shares")).withColumn("profile", array_to_vector("shares"))
+        F.sum("n").alias("trip_count"), per_slot("n").alias("slots")).withColumn("usual", usual.scalar())
+    everywhere = F.aggregate(F.map_values("usual"), F.lit(0).cast("long"), lambda total, n: total + n)
+
+    def dense(share):
+        return F.transform(F.sequence(F.lit(0), F.lit(WEEK_SLOTS - 1)), share)
+
+    def count_in(slots, i):
+        return F.coalesce(F.try_element_at(slots, i), F.lit(0)).cast("double")
+
+    return zones.withColumn("everywhere", everywhere).select(
+        "pickup_location_id", F.col("trip_count").cast("long"),
+        dense(lambda i: count_in(F.col("slots"), i) / F.col("trip_count")).alias("shares"),
+        array_to_vector(dense(lambda i: (
+            count_in(F.col("slots"), i) + usual_trips * count_in(F.col("usual"), i) / F.col("everywhere"))
+            / (F.col("trip_count") + usual_trips))).alias("profile"))
 
 
 def zone_demand_clusters(trips: DataFrame, k: int = 6, seed: int = 1, year: int = 2023) -> DataFrame:
-    """Group pickup zones whose weekly demand curves look alike (k-means on the 168
-    hourly shares of each zone's week). Also reports each zone's busiest weekday
-    (1 Monday .. 7 Sunday) and hour."""
+    """Group pickup zones whose weekly demand curves look alike (k-means on the profiles
+    of ``weekly_profiles``). Zones weigh as much as they have trips, so the chance peaks
+    of quiet zones form no clusters; every zone is assigned. Also reports each zone's
+    busiest weekday (1 Monday .. 7 Sunday) and hour."""
     from pyspark.ml.clustering import KMeans
 
     profiles = weekly_profiles(trips, year)
     model = KMeans(k=k, seed=seed, featuresCol="profile", predictionCol="cluster",
-                   maxIter=50).fit(profiles)
+                   weightCol="trip_count", maxIter=50).fit(profiles)
     assigned = model.transform(profiles)
     peak = F.array_position("shares", F.array_max("shares")) - 1
     return assigned.select(
@@ -196,53 +215,40 @@ def daily_demand_forecast(enriched: DataFrame, year: int = 2023, horizon: int =
     return seasonal_forecast(daily_borough_series(enriched, start, end), end, horizon, weeks)
 
 
-def duration_model_rows(trips: DataFrame, year: int = 2023, max_hours: float = 3.0,
-                        max_miles: float = 100.0) -> DataFrame:
-    """Trips of ``year`` usable to learn durations: positive distance under
-    ``max_miles`` and positive duration under ``max_hours``."""
-    secs = duration_seconds("pickup_ts", "dropoff_ts")
-    rows = in_year(trips, year).filter((F.col("trip_distance") > 0)
-                                       & (F.col("trip_distance") < max_miles)
-                                       & (secs > 0) & (secs < int(max_hours * 3600)))
-    return rows.select("service", "pickup_location_id", "dropoff_location_id",
-                       F.hour("pickup_ts").alias("hour"), "trip_distance",
-                       (secs / F.lit(60.0)).alias("duration_minutes"))
-
-
 def trip_duration_model(trips: DataFrame, year: int = 2023, test_fraction: float = 0.2,
-                        seed: int = 7):
-    """Learn expected duration in minutes from pickup zone, dropoff zone, pickup hour,
-    service and distance (linear model on one-hot zones and hours), and report its
-    accuracy on the training rows and on held-out rows.
+                        seed: int = 7) -> DataFrame:
+    """Every trip of ``year`` with its expected duration, for arrival estimates and outliers.
+
+    The logarithm of the duration is fitted on pickup zone, dropoff zone, pickup hour,
+    service and the logarithm of the distance, so a meter left running for a day weighs
+    little. Trips without distance or duration teach nothing but are scored too.
 
-    Returns ``(model, metrics)``; metrics has one row per split with its rows, RMSE,
-    mean absolute error and R squared.
+    Adds ``duration_minutes``, ``expected_minutes``, ``difference_minutes`` (duration less
+    expectation) and ``held_out``: a hash of the row keeps ``test_fraction`` of the trips
+    away from the fit, to measure accuracy on.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    rows = duration_model_rows(trips, year)
-    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in trips.columns]), F.lit(1_000_000))
+    rows = in_year(trips, year).select(
+        "*", (duration_seconds("pickup_ts", "dropoff_ts") / F.lit(60.0)).alias("duration_minutes"),
+        (draw < int(test_fraction * 1_000_000)).alias("held_out"),
+        F.hour("pickup_ts").alias("hour"), F.log1p("trip_distance").alias("log_distance"))
+    train = (rows.filter(~F.col("held_out") & (F.col("trip_distance") > 0) & (F.col("duration_minutes") > 0))
+             .withColumn("log_minutes", F.log("duration_minutes")))
     stages = [
         StringIndexer(inputCols=["service", "pickup_location_id", "dropoff_location_id"],
                       outputCols=["service_i", "pu_i", "do_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["service_i", "pu_i", "do_i", "hour"],
                       outputCols=["service_v", "pu_v", "do_v", "hour_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["service_v", "pu_v", "do_v", "hour_v", "trip_distance"],
+        VectorAssembler(inputCols=["service_v", "pu_v", "do_v", "hour_v", "log_distance"],
                         outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="duration_minutes",
-                         predictionCol="predicted_minutes", regParam=1e-3),
+        LinearRegression(featuresCol="features", labelCol="log_minutes",
+                         predictionCol="expected_log_minutes", regParam=1e-3),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    parts = []
-    for name, df in (("train", train), ("test", test)):
-        scored = model.transform(df)
-        err = F.col("predicted_minutes") - F.col("duration_minutes")
-        parts.append(scored.agg(
-            F.lit(name).alias("split"), F.count(F.lit(1)).alias("trip_count"),
-            F.sqrt(F.avg(err * err)).alias("rmse_minutes"),
-            F.avg(F.abs(err)).alias("mae_minutes"),
-            (F.lit(1.0) - F.sum(err * err) / (F.var_pop("duration_minutes") * F.count(F.lit(1))))
-            .alias("r2")))
-    return model, parts[0].unionByName(parts[1])
+    scored = Pipeline(stages=stages).fit(train).transform(rows)
+    expected = F.exp("expected_log_minutes")
+    return scored.select(*trips.columns, "duration_minutes", expected.alias("expected_minutes"),
+                         (F.col("duration_minutes") - expected).alias("difference_minutes"), "held_out")

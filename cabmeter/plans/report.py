@@ -16,7 +16,6 @@ what a resumed run uses to tell complete results from partial ones.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -33,11 +32,10 @@ from cabmeter.sources.feeds import TripSources, read_feed, read_raw_table, read_
 from cabmeter.sources.report_files import csv_sink, read_csv_result
 from cabmeter.sources.storage import is_complete, path_exists, write_text
 
-log = logging.getLogger(__name__)
-
 # Folder name format of a run, from its start time.
 RUN_STAMP_FORMAT = "%d-%m-%Y_%H-%M-%S"
 RUN_MARKER = "_report_run"
+PROFILE = "dataset_profile"
 
 FIRST_WEEK = ("2023-01-01", "2023-01-07")
 JUNE = ("2023-06-01", "2023-06-30")
@@ -286,11 +284,9 @@ def _publish(spark: SparkSession, sources: TripSources, run_folder: str, resume:
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = list(pool.map(publish, RESULTS))
-    if not pending:
-        return spark.createDataFrame(rows, "result string, row_count bigint, written boolean")
-    for r in builder.profile().collect():
-        log.info("profile %s: %d raw rows, %d trips, %d columns; %s", r.service, r.raw_rows,
-                 r.trip_count, r.column_count, r.schema_ddl)
+    profile = f"{run_folder}/{PROFILE}"
+    if not (resume and is_complete(spark, profile)):
+        csv_sink(builder.profile().coalesce(1), profile, mode="overwrite" if resume else "errorifexists")
     return spark.createDataFrame(rows, "result string, row_count bigint, written boolean")
 
 
@@ -300,7 +296,7 @@ def full_trip_report(spark: SparkSession, sources: TripSources, output_root: str
     ``output_root/run_stamp``; refuses to write into an existing run folder.
 
     Returns one row per result with the number of data rows written. The per-service
-    dataset profile is logged. Every result is one CSV file by default; the two
+    dataset profile is written beside them, as ``dataset_profile``. Every result is one CSV file by default; the two
     row-level results (a month of trips each) are then written by one task, so with
     very large feeds pass ``single_file_rows=False`` to write them as parallel part
     files, which every reader here accepts.

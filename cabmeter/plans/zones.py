@@ -208,22 +208,26 @@ def fare_per_mile_by_borough(enriched: DataFrame, year: int = 2023) -> DataFrame
 def exact_lower_median(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """Exact lower median of ``value`` per group: the value at position ceil(n / 2).
 
-    Rows are first reduced to (group, value, copies), merged map-side, so a group
-    holding most of the rows shrinks to its distinct values before any shuffle. The
-    running count over each group's distinct values then finds the median; only a
-    group's distinct values, never its rows, meet in one task.
+    Rows are first reduced to (group, value, copies), merged map-side. Counts per whole
+    number tell in which range of width 1 a group's median lies, and only the distinct
+    values of that range are put in order.
     """
-    distinct = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__copies"))
-    w = Window.partitionBy(*keys)
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    marked = (distinct
-              .withColumn("trip_count", F.sum("__copies").over(w))
-              .withColumn("__upto", F.sum("__copies").over(running)))
-    target = F.ceil(F.col("trip_count") / F.lit(2))
-    first = Window.partitionBy(*keys).orderBy(value)
-    hit = (marked.filter(F.col("__upto") >= target)
-           .withColumn("__r", F.row_number().over(first)).filter(F.col("__r") == 1))
-    return hit.select(*keys, F.col("trip_count").cast("long"), F.col(value).alias(name))
+    copies = (df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__copies"))
+              .withColumn("__range", F.floor(value)))
+    group = Window.partitionBy(*keys)
+    ranges = (copies.groupBy(*keys, "__range").agg(F.sum("__copies").alias("__held"))
+              .withColumn("__all", F.sum("__held").over(group))
+              .withColumn("__upto", F.sum("__held").over(group.orderBy("__range"))))
+    target = F.ceil(F.col("__all") / F.lit(2))
+    hit = (ranges.filter((F.col("__upto") >= target) & (F.col("__upto") - F.col("__held") < target))
+           .select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("__range").alias("__at"), "__all",
+                   (F.col("__upto") - F.col("__held")).alias("__before")))
+    same = F.col("__range") == F.col("__at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    place = F.col("__before") + F.sum("__copies").over(group.orderBy(value))
+    return (copies.join(hit, same).withColumn("__place", place).filter(F.col("__place") >= target)
+            .groupBy(*keys).agg(F.first("__all").cast("long").alias("trip_count"), F.min(value).alias(name)))
 
 
 def median_fare_by_borough(enriched: DataFrame, year: int = 2023) -> DataFrame:

@@ -73,6 +73,7 @@ def test_fare_regression_singular(spark):
     rows = [(base, base + dt.timedelta(minutes=10 * k), float(k), 5.0 + k) for k in range(1, 6)]
     got = models.fare_regression(_trip_rows(spark, rows)).first()
     assert got.per_mile is None and got.per_hour is None and got.intercept is None
+    assert math.isclose(got.r2, 1.0, rel_tol=1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -80,24 +81,26 @@ def sf01(data_root):
     return f"{data_root}/sf0.01"
 
 
-def test_clusters_are_nearest_centres(spark, sf01):
-    trips = jobs.trips(spark, sf01, pickup_window=jobs.YEAR_WINDOW)
-    profiles = models.weekly_profiles(trips).collect()
-    clusters = {r.pickup_location_id: r.cluster for r in models.zone_demand_clusters(trips).collect()}
-    assert set(clusters) == {r.pickup_location_id for r in profiles}
-    vecs = {r.pickup_location_id: np.array(r.shares) for r in profiles}
-    for p in profiles:
-        assert abs(sum(p.shares) - 1.0) < 1e-9
-    centres = {}
-    for k in set(clusters.values()):
-        members = [vecs[z] for z, c in clusters.items() if c == k]
-        centres[k] = np.mean(members, axis=0)
-    # Each zone sits closer to its own cluster's centre than to most others.
-    agree = sum(min(centres, key=lambda k: np.sum((vecs[z] - centres[k]) ** 2)) == c
-                for z, c in clusters.items())
-    assert agree >= 0.9 * len(clusters)
-    again = {r.pickup_location_id: r.cluster for r in models.zone_demand_clusters(trips).collect()}
-    assert again == clusters
+def test_clusters_recover_planted_shapes(spark, sf01):
+    import datetime as dt
+    # Made-up zones that peak in the morning, in the evening or at weekends; every third is quiet.
+    rng = np.random.default_rng(5)
+    hours = np.arange(168)
+    shapes = [np.where((hours % 24 >= 7) & (hours % 24 < 10), 8.0, 1.0),
+              np.where((hours % 24 >= 17) & (hours % 24 < 20), 8.0, 1.0), np.where(hours >= 120, 6.0, 1.0)]
+    monday, rows = dt.datetime(2023, 5, 1), []
+    for zone in range(36):
+        shape = shapes[zone % 3]
+        for h in rng.choice(168, p=shape / shape.sum(), size=60 if zone // 3 % 3 == 0 else 1500):
+            rows.append((zone, monday + dt.timedelta(hours=int(h))))
+    trips = spark.createDataFrame(rows, "pickup_location_id int, pickup_ts timestamp_ntz")
+    clusters = {r.pickup_location_id: r.cluster for r in models.zone_demand_clusters(trips, k=3).collect()}
+    assert len(clusters) == 36
+    names = [clusters[3], clusters[4], clusters[5]]
+    assert len(set(names)) == 3
+    assert sum(clusters[z] == names[z % 3] for z in clusters) >= 34
+    real = jobs.trips(spark, sf01, pickup_window=jobs.YEAR_WINDOW)
+    assert models.zone_demand_clusters(real).count() == real.select("pickup_location_id").distinct().count()
 
 
 def test_forecast_beats_a_flat_mean_on_held_out_weeks(spark, data_root):
@@ -130,9 +133,14 @@ def test_forecast_beats_a_flat_mean_on_held_out_weeks(spark, data_root):
 
 
 def test_duration_model_generalises(spark, sf01):
-    model, metrics = models.trip_duration_model(jobs.trips(spark, sf01, pickup_window=jobs.YEAR_WINDOW))
-    rows = {r.split: r for r in metrics.collect()}
-    assert rows["test"].trip_count > 0 and rows["train"].trip_count > rows["test"].trip_count
-    # Held-out rows are explained well and nearly as well as the training rows.
-    assert rows["test"].r2 > 0.5
-    assert rows["test"].rmse_minutes < 1.3 * rows["train"].rmse_minutes
+    trips = jobs.trips(spark, sf01, pickup_window=jobs.YEAR_WINDOW)
+    scored = models.trip_duration_model(trips).cache()
+    assert scored.count() == trips.filter(F.year("pickup_ts") == 2023).count()
+    assert scored.filter("duration_minutes > 180 and expected_minutes is not null").count() > 0
+    usual = F.expr("percentile(duration_minutes, 0.5)")
+    rows = {r.held_out: r for r in scored.groupBy("held_out").agg(
+        F.count("*").alias("n"), usual.alias("usual"), F.expr("percentile(abs(difference_minutes), 0.5)").alias("off")).collect()}
+    assert 0.15 < rows[True].n / (rows[True].n + rows[False].n) < 0.25
+    # Held-out trips are foretold far better than by the usual duration, and as well as the others.
+    flat = scored.filter("held_out").agg(F.expr(f"percentile(abs(duration_minutes - {rows[False].usual}), 0.5)")).first()[0]
+    assert rows[True].off < 0.6 * flat and rows[True].off < 1.2 * rows[False].off

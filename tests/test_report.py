@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabmeter import jobs
 from cabmeter.plans import loads, report
 from cabmeter.sources.feeds import TripSources
+from cabmeter.sources.object_store import StoreConfig
 from cabmeter.sources.report_files import csv_sink, read_csv_result
 
 
@@ -181,6 +182,20 @@ def test_report_through_uris(spark, data_root, sources):
     assert rows == {k: f().count() for k, f in expected.items()}
 
 
+def test_report_from_one_store_into_another(spark, data_root, scratch):
+    # Two mounts over local folders stand in for two stores.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.feeds.link./trips", f"file://{data_root}/sf0.001")
+    conf.set("fs.viewfs.mounttable.results.link./reports", f"file://{scratch}")
+    stores = [StoreConfig("https://feeds.example.com", bucket="feeds"), StoreConfig("https://results.example.com", bucket="results")]
+    rows = jobs.read_trips_from_store(spark, "viewfs://feeds/trips", "viewfs://results/reports", stores).collect()
+    assert len(rows) == 16 and all(conf.get(f"fs.s3a.bucket.{s.bucket}.endpoint") == s.endpoint for s in stores)
+    (run,) = os.listdir(scratch)
+    profile = spark.read.option("header", True).csv(f"{scratch}/{run}/dataset_profile")
+    assert {r.service: int(r.trip_count) for r in profile.collect()} == {
+        r.service: r.trip_count for r in jobs.dataset_profile(spark, f"{data_root}/sf0.001").collect()}
+
+
 def test_command_line_report(spark, data_root, tmp_path, capsys):
     from cabmeter.__main__ import main
 
