@@ -1,7 +1,7 @@
 """Zone labels on trips and everything keyed by borough or zone.
 
-The zone lookup is small and fixed in size, so it is joined by broadcast after a
-size check (``lookup_join``); the trip side is never shuffled for it. Analyses that
+The zone lookup is small, so Spark broadcasts it (``lookup_join``) and the trip side
+is not shuffled for it. Analyses that
 do not read a zone column do not join at all.
 """
 
