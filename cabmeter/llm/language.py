@@ -139,15 +139,15 @@ def learn_languages(texts: DataFrame, text_column: str = "text", language_column
                     texts_per_language: int = 500, seed: int = 5) -> LanguageModel:
     """Train on at most ``texts_per_language`` texts of each language, chosen by a hash of the text.
 
-    The hash first thins each language to about twice that number, so that few texts move.
+    The hash first thins each language to about twice that number of different texts, so that few texts move.
     Rows without a language or without letters teach nothing. Repeated texts of a language
     teach once, so a group of copies can't fill the sample.
     """
     rows = texts.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     rows = rows.where("lang is not null and text is not null")
     drawn = F.xxhash64(F.lit(seed), "text")
-    counts = rows.groupBy("lang").count().collect()
-    share = F.coalesce(*[F.when(F.col("lang") == row.lang, 2.0 * texts_per_language / row["count"]) for row in counts], F.lit(0.0))
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct(drawn).alias("texts")).collect()
+    share = F.coalesce(*[F.when(F.col("lang") == row.lang, 2.0 * texts_per_language / row.texts) for row in counts], F.lit(0.0))
     few = rows.where(F.shiftrightunsigned(drawn, 11) / float(1 << 53) < share).distinct()
     turn = Window.partitionBy("lang").orderBy(drawn)
     chosen = few.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= texts_per_language)

@@ -75,3 +75,13 @@ def test_held_out_languages(spark, data_root):
     odd = spark.createDataFrame([(None,), ("",), ("123 — !",), ("the",)], "text string")
     got = [(r.lang_pred == "und", r.score == 0) for r in predict_languages(odd, model).collect()]
     assert got == [(True, True)] * 3 + [(False, False)]
+
+
+def test_copies_leave_room_for_other_texts_of_their_language(spark):
+    # Made up for the test: two languages of random words, one of them mostly copies of a single text.
+    draw = random.Random(3)
+    texts = [(lang, " ".join("".join(draw.choices(letters, k=5)) for _ in range(20))) for lang, letters in (("en", "abcdefgh"), ("fi", "qrstuvwx")) for _ in range(200)]
+    rows = spark.createDataFrame(texts, "lang string, text string")
+    copies = spark.range(40_000).select(F.lit("fi").alias("lang"), F.lit(texts[-1][1]).alias("text"))
+    judged = predict_languages(rows, learn_languages(rows.unionAll(copies), texts_per_language=20))
+    assert judged.where("lang != lang_pred").count() == 0
