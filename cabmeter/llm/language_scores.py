@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cabmeter.llm.words import WHITE_SPACE, Words, hash_words, mix, text_bytes
 
 BLOCK_CHARS = 6_000_000
-SHARD_CHARS = 16_000_000
+#: Characters of text for each length of n-grams that one shard counts.
+SHARD_CHARS = 32_000_000
 
 
 def _grams(words: Words, order: int) -> list[np.ndarray]:
@@ -128,7 +129,7 @@ def _score(order: int, corpus_words: int, backoff: float):
     return score
 
 
-def language_scores(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = 2,
+def language_scores(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = 5,
                     backoff: float = 0.4) -> DataFrame:
     """How well the rest of the corpus predicts each document.
 
@@ -144,7 +145,7 @@ def language_scores(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     chars, corpus_words = texts.agg(F.sum(F.length("text")), F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()
-    blocks, shards = (max(1, -(-(chars or 0) // size)) for size in (BLOCK_CHARS, SHARD_CHARS))
+    blocks, shards = (max(1, -(-(chars or 0) * times // size)) for times, size in ((1, BLOCK_CHARS), (order, SHARD_CHARS)))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     requests = dealt.groupBy("block").applyInArrow(_ask(order, shards), "block bigint, shard int, grams binary, counts binary")
     answers = requests.groupBy("shard").applyInArrow(_tally, "block bigint, shard int, totals binary")
@@ -156,5 +157,5 @@ def language_scores(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document scored by a bigram model of all the other documents."""
+    """Every document scored by a five-gram model of all the other documents."""
     return language_scores(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -94,25 +94,34 @@ def test_benchmark_hits(spark, documents, texts):
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == (len(w), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(w))
 
 
-def test_language_scores_in_several_blocks(documents, texts, monkeypatch):
+@pytest.mark.parametrize("order", [2, 5])
+def test_language_scores_in_several_blocks(documents, texts, monkeypatch, order):
     monkeypatch.setattr(scores, "BLOCK_CHARS", 9000)
     monkeypatch.setattr(scores, "SHARD_CHARS", 7000)
     all_words = [words(t) for t in texts]
-    own = [collections.Counter(tuple(w[i:i + n]) for n in (1, 2) for i in range(len(w) - n + 1)) for w in all_words]
+    own = [collections.Counter(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1)) for w in all_words]
     total, size = sum(own, collections.Counter()), sum(map(len, all_words))
-    got = by_id(scores.language_scores(documents))
+    got = by_id(scores.language_scores(documents, order=order))
     for i, w in enumerate(all_words):
         score = 0.0
         for k, word in enumerate(w):
-            pair, before = ((w[k - 1], word), (w[k - 1],)) if k else ((), ())
-            if k and total[pair] > own[i][pair] and total[before] > own[i][before]:
-                score += math.log((total[pair] - own[i][pair]) / (total[before] - own[i][before]))
+            for back in range(min(order - 1, k), -1, -1):
+                gram = tuple(w[k - back:k + 1])
+                n, before = (total[g] - own[i][g] for g in (gram, gram[:-1]))
+                if back and n and before:
+                    score += math.log(n / before)
+                    break
+                score += math.log(0.4) if back or not n else 0
             else:
-                n = total[(word,)] - own[i][(word,)]
-                score += math.log(max(n, 1) / (size - len(w)) * (0.4 if k else 1) * (1 if n else 0.4))
+                score += math.log(max(n, 1) / (size - len(w)))
         assert got[i + 10].log_score == pytest.approx(score, abs=1e-6) and got[i + 10].n_words == len(w)
 
 
+def test_language_scores_look_back_four_words(spark):
+    rows = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "x b c d f"), (4, "a y c d f"), (5, "a b z d f")], "doc_id long, text string")
+    assert by_id(scores.language_scores(rows))[1].log_score == pytest.approx(math.log(3 / 20 * 2 / 3 * 1 / 2))
+
+
 def test_repeated_lines(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\ny", "b\nc\nd", "q\nq\nq\nq\nq", "a\nb", None, "", "a\n\n\nb\n\n\nc"]
     rows = spark.createDataFrame([(i, t, "x", "y", None) for i, t in enumerate(texts)], SCHEMA)
