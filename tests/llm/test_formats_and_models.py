@@ -9,7 +9,7 @@ from cabmeter.llm.chat_format import escape, format_conversations, read_learned_
 from cabmeter.llm.fingerprints import fingerprint, likeness
 from cabmeter.llm.language import learn_languages, predict_languages
 from cabmeter.llm.mixture import sample_mixture
-from cabmeter.llm.web_archive import derive, sha1_digest
+from cabmeter.llm.web_archive import derive, plain_text, sha1_digest
 
 
 def test_conversations_read_back(spark):
@@ -67,6 +67,11 @@ def test_derived_records_refer_to_their_source():
     assert derive(dict.fromkeys(source))[1]["block"] == ""
 
 
+def test_page_with_an_open_head_keeps_its_text():
+    page = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style><body><p>a<p>b"
+    assert plain_text(page) == plain_text(page.replace("<body>", "</head><body>")) == "a\nb"
+
+
 def test_held_out_languages(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumn("score", F.lit("old"))
     model = learn_languages(rows.where("doc_id % 2 = 0"), texts_per_language=50)
