@@ -7,7 +7,7 @@ next, so a lost executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm.decontamination import benchmark_hits
@@ -19,10 +19,19 @@ from cabmeter.llm.repeated_lines import without_repeated_lines
 from cabmeter.sources.storage import work_folder
 
 
+def least_confidence(text: Column) -> Column:
+    """The confidence from which on a text counts as one in the predicted language.
+
+    It rises with the length towards 0.5, because short texts in a learned language get less.
+    """
+    return 0.5 * F.length(text) / (F.length(text) + 20)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
+    """Documents in a language that the labelled ones teach; other languages and texts without letters go."""
     judged = predict_languages(docs, learn_languages(docs.where(~held_out())), language_column="_language", score_column="_score")
-    return judged.where(F.col("_language") != UNKNOWN).select(*docs.columns)
+    sure = F.col("_score") >= least_confidence(F.col("text"))
+    return judged.where((F.col("_language") != UNKNOWN) & sure).select(*docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
