@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm.decontamination import benchmark_hits
-from cabmeter.llm.frames import drop_ids
+from cabmeter.llm.frames import drop_ids, free_name
 from cabmeter.llm.language import UNKNOWN, held_out, learn_languages, predict_languages
 from cabmeter.llm.mixture import sample_mixture, text_topic
 from cabmeter.llm.near_duplicates import near_duplicates
@@ -41,16 +41,30 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name.
+
+    Ids may be missing or repeated, so rows are judged and removed by these numbers. They are
+    written before use, because a second reading could number the rows differently.
+    """
+    number = free_name(docs.columns, "row")
+    path = work_folder(spark, "numbered")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), number
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return drop_ids(docs, "doc_id", copies)
+    """One document of every group of near duplicates, the one with the smallest id."""
+    rows, number = numbered(spark, docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")))
+    copies = near_duplicates(rows, id_column=number).where(~F.col("kept")).select(number)
+    return drop_ids(rows, number, copies).select(*docs.columns)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not repeat benchmark passages."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return drop_ids(docs, "doc_id", hits.where("contaminated").select("doc_id"))
+    rows, number = numbered(spark, docs)
+    hits = benchmark_hits(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column=number)
+    return drop_ids(rows, number, hits.where("contaminated").select(number)).select(*docs.columns)
 
 
 def balanced_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, no_benchmarks, one_of_each
 
 
 def test_texts_in_other_languages_go(spark, data_root):
@@ -13,3 +13,11 @@ def test_texts_in_other_languages_go(spark, data_root):
     more = spark.createDataFrame(texts, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     kept = {r.doc_id for r in known_language(spark, docs.unionByName(more), "").select("doc_id").collect()}
     assert kept & {-1, -2, -3} == {-3} and len(kept) > 0.99 * docs.count()
+
+
+def test_rows_without_an_id_of_their_own_are_judged_one_by_one(spark, scratch):
+    item, other = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "ab")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = spark.createDataFrame([(None, item), (None, item), (7, item), (7, item), (7, other)], "doc_id long, text string")
+    assert sorted(map(tuple, one_of_each(spark, rows, scratch).collect())) == [(7, item), (7, other)]
+    assert [tuple(r) for r in no_benchmarks(spark, rows, scratch).collect()] == [(7, other)]
