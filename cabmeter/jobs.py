@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from cabmeter.plans import (
     approx,
+    charges,
     cleaning,
     durations,
     fares,
+    fleet,
     graph,
+    live,
     loads,
     models,
     pairs,
@@ -96,6 +99,12 @@ def refund_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.refund_trips_by_month(raw_tables(spark, data_dir))
 
 
+def trip_charge_audit(spark: SparkSession, data_dir: str, follow_up: str | None = None) -> DataFrame:
+    """Charges against their items; the mismatched rows go to ``follow_up``, by default a fresh
+    folder under the session's checkpoint directory."""
+    return charges.trip_charge_audit(raw_tables(spark, data_dir), follow_up or work_folder(spark, "charge-mismatches"))
+
+
 # Zones and boroughs
 
 def enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +165,10 @@ def median_fare_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.median_fare_by_borough(enriched(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
 
 
+def trip_totals_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.trip_totals_all_levels(enriched(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR)
+
+
 def zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_activity(trips(spark, data_dir), zone_table(spark, data_dir))
 
@@ -312,6 +325,24 @@ def top_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.top_zone_pairs(zone_pair_counts(spark, data_dir), 10)
 
 
+# Cabs and demand
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.peak_trips_under_way(trips(spark, data_dir))
+
+
+def cabs_needed_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.cabs_needed_by_zone(trips(spark, data_dir))
+
+
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.shareable_trips(enriched(spark, data_dir))
+
+
+def live_pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.live_pickup_demand(spark.read.parquet(f"{data_dir}/live_pickups.parquet"))
+
+
 # The zone graph
 
 def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,12 @@ UNMATCHED_LOCATION_IDS_SQL = f"""WITH {ASSESSED_SQL}, ends AS (
 SELECT service, location_id, sum(p)::BIGINT AS pickup_count, sum(d)::BIGINT AS dropoff_count
 FROM ends WHERE location_id NOT IN (SELECT LocationID FROM trip_zones) GROUP BY ALL"""
 
+TRIP_TOTALS_ALL_LEVELS_SQL = f"""WITH {ENRICHED_SQL}, t AS (
+  SELECT service, pickup_borough, strftime(pickup_ts, '%Y-%m') AS pickup_month, fare_amount FROM enriched WHERE year(pickup_ts) = 2023)
+SELECT service, pickup_borough, pickup_month, grouping(service) = 1 AS all_services, grouping(pickup_borough) = 1 AS all_boroughs,
+       grouping(pickup_month) = 1 AS all_months, count(*) AS trip_count, sum(fare_amount) AS fare_total
+FROM t GROUP BY CUBE (service, pickup_borough, pickup_month)"""
+
 _LABELS = {"Borough": "borough", "Zone": "zone", "service_zone": "service_zone"}
 AIRPORT_SERVICE_ZONES = ("Airports", "Airfield")
 
@@ -274,3 +280,18 @@ def unmatched_location_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
     known = zones.select(F.col("LocationID").cast("long").alias("__known"))
     unmatched = counts.join(known, counts["location_id"].cast("long") == known["__known"], "left_anti")
     return unmatched
+
+
+def trip_totals_all_levels(enriched: DataFrame, year: int = 2023) -> DataFrame:
+    """Trips and fares of ``year`` by service, pickup borough and month, with every subtotal.
+
+    A column that a row sums over is NULL and its ``all_`` flag is true, so a subtotal and
+    trips without a known borough can be told apart. Trips are first summed to the finest
+    level, and only those few rows are repeated for the eight levels.
+    """
+    keys = {"service": "all_services", "pickup_borough": "all_boroughs", "pickup_month": "all_months"}
+    finest = (enriched.filter(F.year("pickup_ts") == year).withColumn("pickup_month", year_month_text("pickup_ts"))
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("fares")))
+    return finest.cube(*keys).agg(
+        *[(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()],
+        F.sum("trips").alias("trip_count"), F.sum("fares").alias("fare_total"))

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("yellow_trips", "green_trips", "trip_zones")
+TABLES = ("yellow_trips", "green_trips", "trip_zones", "live_pickups")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cabmeter import jobs
-from cabmeter.plans import approx, cleaning, durations, fares, loads, models, pairs, quality, series, zones
+from cabmeter.plans import approx, charges, cleaning, durations, fares, fleet, live, loads, models, pairs, quality, series, zones
 from cabmeter.streaming import trips as streams
 from tests.frames import assert_same_rows, duck_rows, spark_rows
 
@@ -63,6 +63,12 @@ CASES = {
     "duration_histogram": durations.DURATION_HISTOGRAM_SQL,
     "average_speed_by_hour": durations.AVERAGE_SPEED_BY_HOUR_SQL,
     "speed_outliers": durations.SPEED_OUTLIERS_SQL,
+    "trip_charge_audit": charges.TRIP_CHARGE_AUDIT_SQL,
+    "trip_totals_all_levels": zones.TRIP_TOTALS_ALL_LEVELS_SQL,
+    "peak_trips_under_way": fleet.PEAK_TRIPS_UNDER_WAY_SQL,
+    "cabs_needed_by_zone": fleet.CABS_NEEDED_BY_ZONE_SQL,
+    "shareable_trips": fleet.SHAREABLE_TRIPS_SQL,
+    "live_pickup_demand": live.LIVE_PICKUP_DEMAND_SQL,
     "zone_pair_counts": pairs.ZONE_PAIR_COUNTS_SQL,
     "top_zone_pairs": pairs.TOP_ZONE_PAIRS_SQL,
     "approx_distinct_zone_pairs_by_day": approx.APPROX_DISTINCT_ZONE_PAIRS_BY_DAY_SQL,
