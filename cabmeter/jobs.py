@@ -75,8 +75,10 @@ def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.normalize_trips(feeds(spark, data_dir))
 
 
-def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rejected_trips(feeds(spark, data_dir))
+def rejected_trips(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The rejected rows, which are written beside the cleaned trips into ``folder``, by default a
+    fresh one under the session's checkpoint directory."""
+    return cleaning.write_assessed_trips(feeds(spark, data_dir), folder or work_folder(spark, "assessed-trips"))[1]
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

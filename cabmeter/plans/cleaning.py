@@ -17,6 +17,7 @@ from cabmeter.functions.timestamps import parse_wallclock, text_prefix_range
 from cabmeter.schema import FEEDS, TRIP_COLUMNS
 
 REJECT_RULES = ("pickup_time", "dropoff_time", "distance", "fare")
+REJECTED_COLUMNS = ("service", "pickup_text", "dropoff_text", "trip_distance", "fare_amount", "reason")
 
 # Shared by the DuckDB statements below: the cleaning rules written for DuckDB over the
 # raw tables yellow_trips and green_trips.
@@ -141,8 +142,22 @@ def reclean(trips: DataFrame) -> DataFrame:
 def rejected_trips(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Raw rows that cleaning drops, with their raw texts and the first failed rule."""
     return (assess_feeds(feeds).filter(F.col("reason").isNotNull())
-            .select("service", "pickup_text", "dropoff_text", "trip_distance",
-                    "fare_amount", "reason"))
+            .select(*REJECTED_COLUMNS))
+
+
+def write_assessed_trips(feeds: Mapping[str, DataFrame], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write cleaned trips and rejected rows in one pass over the feeds; returns both tables.
+
+    They lie beside each other as ``kept=true`` and ``kept=false`` in ``folder``, which must not
+    exist yet. Raw texts and the failed rule are stored for rejected rows only.
+    """
+    assessed = assess_feeds(feeds).withColumn("kept", F.col("reason").isNull())
+    rejected_only = {c: F.when(~F.col("kept"), F.col(c)) for c in ("pickup_text", "dropoff_text")}
+    rows = assessed.withColumns(rejected_only)
+    rows.write.partitionBy("kept").parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (written.filter(F.col("kept")).select(*TRIP_COLUMNS),
+            written.filter(~F.col("kept")).select(*REJECTED_COLUMNS))
 
 
 def reject_reason_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -228,4 +243,5 @@ __all__ = [
     "reclean",
     "rejected_trips",
     "reject_reason_counts",
+    "write_assessed_trips",
 ]

@@ -1,26 +1,36 @@
 """Month-by-month loads of labelled trips into a table partitioned by service and month.
 
-Each load selects the trips picked up in the months asked for (the raw scan skips row
-groups before and after them), labels them, and overwrites only their partitions, so a
-reloaded month is replaced whole and every other month is left alone. The new files are staged and moved into place at job commit, so a load
-that fails part way leaves the table as it was.
+Every load writes its months to files of its own and then publishes a new version of the
+table: a small file that names, for each month, the load that holds it. Readers follow the
+latest version, so a load shows up whole or not at all, wherever it may stop, and reloading
+a month replaces it without touching the others. Files of replaced months stay until the
+table's owner removes them.
+
+A table's folder::
+
+    load=<id>/service=<service>/pickup_month=<month>/*.parquet
+    _versions/<number>          lines of "<month> <load id>"
 """
 
 from __future__ import annotations
 
 import calendar as _cal
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions.timestamps import year_month_text
-from cabmeter.operators.relational import count_by, materialize
+from cabmeter.operators.relational import count_by
 from cabmeter.plans import cleaning, zones
 from cabmeter.plans.zones import ENRICHED_SQL
-from cabmeter.sources.storage import path_exists
+from cabmeter.schema import ENRICHED_COLUMNS, TRIP_SCHEMA, ZONE_LABELS
+from cabmeter.sources.storage import list_names, publish_text, read_text
 
 PARTITION_COLUMNS = ("service", "pickup_month")
+COLUMNS = [f"{f.name} {f.dataType.simpleString()}" for f in TRIP_SCHEMA.fields] + [
+    f"{end}_{label} string" for end in ("pickup", "dropoff") for label in ZONE_LABELS]
 
 # Trips per service and month after loading every month of 2023.
 MONTHLY_TRIP_LOAD_SQL = f"""WITH {ENRICHED_SQL}
@@ -43,24 +53,47 @@ def month_rows(feeds: Mapping[str, DataFrame], zone_lookup: DataFrame, months: I
     return zones.enrich_zones(in_months, zone_lookup)
 
 
+def current_loads(spark: SparkSession, table_path: str) -> tuple[int, dict[str, str]]:
+    """Number of the table's latest version (0 without any) and the load that holds each month."""
+    folder = f"{table_path.rstrip('/')}/_versions"
+    numbers = [int(name) for name in list_names(spark, folder) if name.isdigit()]
+    if not numbers:
+        return 0, {}
+    return max(numbers), dict(line.split() for line in read_text(spark, f"{folder}/{max(numbers):08d}").splitlines())
+
+
+def read_months(spark: SparkSession, table_path: str, months: Iterable[str] | None = None) -> DataFrame:
+    """The labelled trips of the table's latest version, with ``pickup_month``; of ``months`` only, if given.
+
+    Months and loads are partitions, so files of other or replaced months are not opened.
+    """
+    _, loads = current_loads(spark, table_path)
+    wanted = loads if months is None else {month: loads[month] for month in months if month in loads}
+    by_load: dict[str, list[str]] = {}
+    for month, load in wanted.items():
+        by_load.setdefault(load, []).append(month)
+    current = F.lit(False)
+    for load, held in by_load.items():
+        current = current | ((F.col("load") == load) & F.col("pickup_month").isin(held))
+    schema = ", ".join([*COLUMNS, "pickup_month string", "load string"])
+    rows = spark.read.schema(schema).parquet(table_path).filter(current) if wanted else spark.createDataFrame([], schema)
+    return rows.select(*ENRICHED_COLUMNS, "pickup_month")
+
+
 def load_months(spark: SparkSession, feeds: Mapping[str, DataFrame], zone_lookup: DataFrame,
                 months: Iterable[str], table_path: str) -> DataFrame:
-    """Load ``months`` with one write and return the trips per service and loaded month now
-    in the table; a month without trips has no row.
+    """Load ``months`` and return the trips per service and loaded month now in the table; a
+    month without trips has no row.
 
-    ``rebalance`` lets adaptive execution split a month holding a large share of the
-    rows into several files instead of one oversized writer task. A partition that gets
-    no rows, but has some from an earlier load, is overwritten with an empty one after
-    the rest is in place.
+    If another load publishes a version meanwhile, this one fails and leaves the table as it
+    is. ``rebalance`` lets adaptive execution split a month holding a large share of the rows
+    into several files instead of one oversized writer task.
     """
     wanted = sorted(set(months))
-    rows = month_rows(feeds, zone_lookup, wanted)
-    counts = materialize(count_by(rows, *PARTITION_COLUMNS))
-    (rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(table_path))
-    filled = {(r.service, r.pickup_month) for r in counts.collect()}
-    for service, month in sorted({(service, month) for service in feeds for month in wanted} - filled):
-        partition = f"{table_path.rstrip('/')}/service={service}/pickup_month={month}"
-        if path_exists(spark, partition):
-            spark.createDataFrame([], rows.drop(*PARTITION_COLUMNS).schema).write.mode("overwrite").parquet(partition)
-    return counts
+    version, loads = current_loads(spark, table_path)
+    load = uuid.uuid4().hex
+    (month_rows(feeds, zone_lookup, wanted).hint("rebalance", *PARTITION_COLUMNS)
+     .write.partitionBy(*PARTITION_COLUMNS).parquet(f"{table_path.rstrip('/')}/load={load}"))
+    lines = "".join(f"{month} {held}\n" for month, held in sorted((loads | dict.fromkeys(wanted, load)).items()))
+    publish_text(spark, f"{table_path.rstrip('/')}/_versions/{version + 1:08d}", lines)
+    return count_by(read_months(spark, table_path, wanted), *PARTITION_COLUMNS)

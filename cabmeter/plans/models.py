@@ -144,6 +144,9 @@ def zone_demand_clusters(trips: DataFrame, k: int = 6, seed: int = 1, year: int
     from pyspark.ml.clustering import KMeans
 
     profiles = weekly_profiles(trips, year)
+    if profiles.isEmpty():
+        return trips.sparkSession.createDataFrame(
+            [], "pickup_location_id int, cluster int, trip_count bigint, peak_weekday int, peak_hour int")
     model = KMeans(k=k, seed=seed, featuresCol="profile", predictionCol="cluster",
                    weightCol="trip_count", maxIter=50).fit(profiles)
     assigned = model.transform(profiles)
@@ -225,7 +228,7 @@ def trip_duration_model(trips: DataFrame, year: int = 2023, test_fraction: float
 
     Adds ``duration_minutes``, ``expected_minutes``, ``difference_minutes`` (duration less
     expectation) and ``held_out``: a hash of the row keeps ``test_fraction`` of the trips
-    away from the fit, to measure accuracy on.
+    away from the fit, to measure accuracy on. Without any trip to learn from, nothing is expected (NULL).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -248,7 +251,10 @@ def trip_duration_model(trips: DataFrame, year: int = 2023, test_fraction: float
         LinearRegression(featuresCol="features", labelCol="log_minutes",
                          predictionCol="expected_log_minutes", regParam=1e-3),
     ]
-    scored = Pipeline(stages=stages).fit(train).transform(rows)
+    if train.isEmpty():
+        scored = rows.withColumn("expected_log_minutes", F.lit(None).cast("double"))
+    else:
+        scored = Pipeline(stages=stages).fit(train).transform(rows)
     expected = F.exp("expected_log_minutes")
     return scored.select(*trips.columns, "duration_minutes", expected.alias("expected_minutes"),
                          (F.col("duration_minutes") - expected).alias("difference_minutes"), "held_out")

@@ -7,14 +7,16 @@ month, never over trip rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numbers import outside_band
 from cabmeter.functions.timestamps import pickup_date, year_month_text
-from cabmeter.operators.relational import count_by, materialize
+from cabmeter.operators.relational import count_by
 from cabmeter.plans.cleaning import ASSESSED_SQL
+from cabmeter.schema import SERVICES
 
 
 def _days_between(start: str, end: str) -> int:
@@ -87,14 +89,13 @@ def daily_volume_anomalies(trips: DataFrame, start: str = "2023-06-01", end: str
     return _flag_days(counts, _days_between(start, end), lower, upper)
 
 
-def rolling_7day_trips(trips: DataFrame, year: int = 2023, days: int = 7) -> DataFrame:
-    """Daily trips per service through ``year``, every date present, with the trailing
+def rolling_7day_trips(trips: DataFrame, year: int = 2023, days: int = 7, services: Sequence[str] = SERVICES) -> DataFrame:
+    """Daily trips per service through ``year``, every service and date present, with the trailing
     total and mean over the date and the ``days - 1`` dates before it within the year."""
     start, end = f"{year}-01-01", f"{year}-12-31"
-    # The counts are used twice (for the services and for the values); checkpointing
-    # the small table keeps the trips to one scan.
-    counts = materialize(daily_trip_counts(in_year(trips, year)))
-    grid = counts.select("service").distinct().select(
+    counts = daily_trip_counts(in_year(trips, year))
+    named = trips.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, services))).alias("service"))
+    grid = named.select(
         "service", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("pickup_date"))
     series = grid.join(counts, ["service", "pickup_date"], "left").select(
         "service", "pickup_date", F.coalesce("trip_count", F.lit(0)).cast("long").alias("trip_count"))
@@ -193,7 +194,7 @@ FROM d, m"""
 
 ROLLING_7DAY_TRIPS_SQL = f"""{_CLEAN}, days AS (
   SELECT CAST(x AS DATE) AS pickup_date FROM range(DATE '2023-01-01', DATE '2024-01-01', INTERVAL 1 DAY) t(x)),
-  s AS (SELECT DISTINCT service FROM clean),
+  s AS (SELECT unnest(['yellow', 'green']) AS service),
   c AS (SELECT service, CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS n FROM clean
         WHERE year(pickup_ts) = 2023 GROUP BY ALL),
   g AS (SELECT s.service, days.pickup_date, coalesce(c.n, 0)::BIGINT AS trip_count

@@ -6,6 +6,8 @@ same paths and credentials as the writers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Marker the Spark file commit protocol writes once every file of a job is in place.
@@ -45,6 +47,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, folder)
+    return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first().value
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears only once it is complete; fails if it already exists."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    write_text(spark, draft, text)
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath) or not fs.rename(_fs_and_path(spark, draft)[1], hpath):
+        raise FileExistsError(path)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's checkpoint directory.
 
@@ -52,8 +74,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     ``spark.checkpoint.dir``; intermediate tables written there survive the loss of
     any executor. Each call returns a new, unused path.
     """
-    import uuid
-
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("no checkpoint directory: set spark.checkpoint.dir for the session")

@@ -21,7 +21,7 @@ from cabmeter.functions.timestamps import pickup_date, wallclock_from_instant, w
 from cabmeter.operators.relational import count_by, materialize
 from cabmeter.plans import cleaning, series, zones
 from cabmeter.plans.cleaning import ASSESSED_SQL
-from cabmeter.schema import SERVICES, TRIP_COLUMNS, raw_declared_types
+from cabmeter.schema import SERVICES, TRIP_COLUMNS, TRIP_SCHEMA, raw_declared_types
 from cabmeter.sources.feeds import declared_columns
 from cabmeter.sources.storage import any_match
 
@@ -133,8 +133,9 @@ def stream_clean_trips(spark: SparkSession, feeds: Mapping[str, FeedStream], cle
 
 
 def read_batch_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Rows of a table written by ``stream_clean_trips``, without the batch column."""
-    return spark.read.parquet(path).select(*columns)
+    """Columns of a table written by ``stream_clean_trips``; no rows if no batch had any."""
+    schema = T.StructType([*TRIP_SCHEMA, *[T.StructField(c, T.StringType()) for c in ("pickup_text", "dropoff_text", "reason")]])
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def stream_enrich_zones(spark: SparkSession, feeds: Mapping[str, FeedStream], zone_lookup: DataFrame,

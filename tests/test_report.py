@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabmeter import jobs
 from cabmeter.plans import loads, report
+from cabmeter.sources import storage
 from cabmeter.sources.feeds import TripSources
 from cabmeter.sources.object_store import StoreConfig
 from cabmeter.sources.report_files import csv_sink, read_csv_result
@@ -101,8 +102,8 @@ def test_resume_finishes_a_stopped_run(spark, sources, tmp_path):
 
 
 def month_counts(spark, table):
-    rows = spark.read.parquet(table).groupBy("service", F.col("pickup_month").cast("string").alias("month")).count().collect()
-    return {(r.service, r.month): r["count"] for r in rows}
+    rows = loads.read_months(spark, table).groupBy("service", "pickup_month").count().collect()
+    return {(r.service, r.pickup_month): r["count"] for r in rows}
 
 
 def test_reload_without_rows_of_a_service_empties_its_month(spark, data_root, tmp_path):
@@ -150,20 +151,42 @@ def test_monthly_loads_replace_months(spark, data_root, tmp_path):
     assert {(r.service, r.pickup_month): r.trip_count for r in again.collect()} == {
         k: v for k, v in want.items() if k[1] == "2023-01"}
     assert month_counts(spark, table) == want
-    assert sorted(os.listdir(os.path.join(table, "service=yellow"))) == ["pickup_month=2023-01", "pickup_month=2023-03"]
+    assert loads.read_months(spark, table).drop("pickup_month").exceptAll(jobs.enrich_zones(spark, data_dir)).count() == 0
+    assert loads.read_months(spark, table, ["2023-03", "1999-01"]).count() == sum(n for (_, month), n in want.items() if month == "2023-03")
 
 
-def test_failed_load_leaves_table(spark, data_root, tmp_path):
+def test_stopped_loads_leave_the_table_whole(spark, data_root, tmp_path, monkeypatch):
     data_dir = f"{data_root}/sf0.001"
     feeds, zone_lookup = jobs.feeds(spark, data_dir), jobs.zone_table(spark, data_dir)
     table = str(tmp_path / "trips")
-    loads.load_months(spark, feeds, zone_lookup, ["2023-02"], table)
-    before = spark.read.parquet(table).count()
-    # A feed whose distance column cannot be cast: the job fails before commit.
+    loads.load_months(spark, feeds, zone_lookup, ["2023-02", "2023-03", "2023-04"], table)
+    before = month_counts(spark, table)
+    fewer = {"yellow": feeds["yellow"].filter("PULocationID = 142")}
+
+    def fail(*args):
+        raise RuntimeError("made-up failure")
+
+    # A row that cannot be computed stops the write; then the load stops after its files, and before its version is in place.
     broken = {"yellow": feeds["yellow"].withColumn("trip_distance", F.raise_error(F.lit("made-up failure")))}
     with pytest.raises(Exception):
         loads.load_months(spark, broken, zone_lookup, ["2023-02"], table)
-    assert spark.read.parquet(table).count() == before
+    assert month_counts(spark, table) == before
+    for place, name in ((loads, "publish_text"), (storage, "_fs_and_path")):
+        with monkeypatch.context() as patch:
+            patch.setattr(place, name, fail if place is loads else lambda spark, path, real=storage._fs_and_path: fail() if path.endswith("_versions/00000002") else real(spark, path))
+            with pytest.raises(RuntimeError):
+                loads.load_months(spark, fewer, zone_lookup, ["2023-02", "2023-03"], table)
+        assert month_counts(spark, table) == before
+    loads.load_months(spark, fewer, zone_lookup, ["2023-02"], table)
+    after = month_counts(spark, table)
+    assert ("green", "2023-02") not in after and {k: v for k, v in after.items() if k[1] != "2023-02"} == {k: v for k, v in before.items() if k[1] != "2023-02"}
+
+
+def test_only_one_of_two_loads_publishes_a_version(spark, scratch):
+    storage.publish_text(spark, f"{scratch}/v/1", "a")
+    with pytest.raises(FileExistsError):
+        storage.publish_text(spark, f"{scratch}/v/1", "b")
+    assert storage.read_text(spark, f"{scratch}/v/1") == "a"
 
 
 def test_row_level_results_in_parts(spark, sources, tmp_path):
