@@ -2,27 +2,35 @@
 
 Documents are dealt into blocks. A block asks for the corpus counts of its distinct
 n-grams; the requests are partitioned by hash, where the counts of all blocks are summed
-into the n-gram count table, and the sums go back to the blocks that asked. There they
-are joined to the n-grams of each document and summed up. An n-gram that a third of the
-documents contain thus appears once per block, not once per document. Requests travel as
-sorted arrays, with the gaps between hashes stored byte by byte so that they compress.
+into the n-gram count table, and what the other blocks hold goes back to each block that
+asked. There the counts are joined to the n-grams of each document and summed up. An n-gram
+that a third of the documents contain thus appears once per block, not once per document.
+
+Words and pairs of words are counted first. A longer n-gram can stand in two documents only
+if each pair inside it does, so a document's other n-grams are never asked for. Requests
+travel as sorted arrays, with the gaps between hashes stored byte by byte so that they compress.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm.words import WHITE_SPACE, Words, hash_words, mix, text_bytes
 
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 8_000_000
 #: Characters of text for each length of n-grams that one shard counts.
 SHARD_CHARS = 32_000_000
+#: Hashes get so many bits more than it takes to number the corpus's n-grams, which leaves fewer
+#: than one n-gram in a million with the hash of another.
+SPARE_BITS = 21
+PAIR = 2
 
 
-def _grams(words: Words, order: int) -> list[np.ndarray]:
+def _grams(words: Words, order: int, bits: int) -> list[np.ndarray]:
     """For n = 1 to ``order`` the hash of the n words that end at each word; 0 where the text is too short."""
     out = []
     place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], words.counts)
@@ -30,7 +38,7 @@ def _grams(words: Words, order: int) -> list[np.ndarray]:
         values = np.zeros(len(words.hashes), np.uint64)
         runs, _ = words.runs(n)
         values[n - 1:] = runs[: len(runs) - n + 1]
-        out.append(np.where(place >= n - 1, mix(values + np.uint64(n)) | np.uint64(1), np.uint64(0)))
+        out.append(np.where(place >= n - 1, mix(values + np.uint64(n)) >> np.uint64(64 - bits) | np.uint64(1), np.uint64(0)))
     return out
 
 
@@ -39,19 +47,18 @@ def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return (keys[1:], counts[1:]) if len(keys) and keys[0] == 0 else (keys, counts)
 
 
-def _shards(keys: np.ndarray, shards: int) -> np.ndarray:
+def _shards(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
     """Where in the sorted keys each shard begins: shards are equal ranges of hashes."""
-    step = (1 << 64) // shards + 1
+    step = (1 << bits) // shards + 1
     return np.searchsorted(keys, np.array([k * step for k in range(shards)], np.uint64)).tolist() + [len(keys)]
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    gaps = np.frombuffer(packed, np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(gaps).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _block_words(block: pa.Table) -> tuple[pa.Table, Words]:
@@ -59,28 +66,46 @@ def _block_words(block: pa.Table) -> tuple[pa.Table, Words]:
     return block, hash_words(data, offsets, WHITE_SPACE)
 
 
-def _ask(order: int, shards: int):
-    def ask(block: pa.Table) -> pa.Table:
-        keys, counts = _distinct(_grams(_block_words(block)[1], order))
-        edges = _shards(keys, shards)
-        full = [k for k in range(shards) if edges[k] < edges[k + 1]]
-        return pa.table({
-            "block": pa.array([block["block"][0].as_py()] * len(full), pa.int64()), "shard": pa.array(full, pa.int32()),
-            "grams": pa.array([_pack(keys[edges[k]:edges[k + 1]]) for k in full], pa.binary()),
-            "counts": pa.array([counts[edges[k]:edges[k + 1]].astype(np.uint32).tobytes() for k in full], pa.binary())})
-
-    return ask
+def _requests(block: int, grams: list[np.ndarray], shards: int, bits: int) -> pa.Table:
+    """The distinct n-grams of a block with their counts, one row per shard."""
+    keys, counts = _distinct(grams)
+    edges = _shards(keys, shards, bits)
+    full = [k for k in range(shards) if edges[k] < edges[k + 1]]
+    parts = [slice(edges[k], edges[k + 1]) for k in full]
+    return pa.table({
+        "block": pa.array([block] * len(full), pa.int64()), "shard": pa.array(full, pa.int32()),
+        "grams": pa.array([_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+        "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary())})
 
 
 def _tally(requests: pa.Table) -> pa.Table:
-    """The count table of one shard, answered to each block in the order of its request."""
-    asked = [_unpack(x.as_py()) for x in requests["grams"]]
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in requests["counts"]])
+    """The count table of one shard; each block gets what the others hold, in the order of its request."""
+    asked = [np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in requests["grams"]]
+    counts = np.concatenate([_unpack(x.as_py()) for x in requests["counts"]]).astype(np.int64)
     keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(place, weights=counts, minlength=len(keys)).astype(np.int64)[place]
+    others = np.bincount(place, weights=counts, minlength=len(keys)).astype(np.int64)[place] - counts
     ends = np.cumsum([len(x) for x in asked])
     return pa.table({"block": requests["block"], "shard": requests["shard"],
-                     "totals": pa.array([x.tobytes() for x in np.split(totals, ends[:-1])], pa.binary())})
+                     "others": pa.array([_pack(x) for x in np.split(others, ends[:-1])], pa.binary())})
+
+
+def _counts_elsewhere(grams: list[np.ndarray], answers: pa.Table, owner: np.ndarray) -> list[np.ndarray]:
+    """How often each n-gram occurs outside its own document, by the answers to a block's requests."""
+    keys, counts = _distinct(grams)
+    if len(keys) == 0:
+        return [np.zeros(len(g), np.int64) for g in grams]
+    order = np.argsort(answers["shard"].to_numpy())
+    totals = counts + np.concatenate([_unpack(answers["others"][int(k)].as_py()) for k in order]).astype(np.int64)
+    return [np.where(g > 0, totals[np.minimum(np.searchsorted(keys, g), len(keys) - 1)] - _own_counts(g, owner), 0) for g in grams]
+
+
+def _worth_asking(grams: list[np.ndarray], pairs: np.ndarray) -> list[np.ndarray]:
+    """The n-grams of three words and more in which every pair of words occurs in other documents; 0 for the rest."""
+    out, shared = [], pairs > 0
+    for longer in grams[PAIR:]:
+        shared = (pairs > 0) & np.concatenate([[False], shared[:-1]])
+        out.append(np.where(shared, longer, np.uint64(0)))
+    return out
 
 
 def _own_counts(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -95,12 +120,11 @@ def _own_counts(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return out
 
 
-def backoff_scores(grams: list[np.ndarray], totals: list[np.ndarray], words: Words, corpus_words: int,
+def backoff_scores(grams: list[np.ndarray], counts: list[np.ndarray], words: Words, corpus_words: int,
                    backoff: float) -> np.ndarray:
-    """Natural log of the backoff score of every word, counting all texts but its own."""
+    """Natural log of the backoff score of every word, from the counts of its n-grams in all texts but its own."""
     owner = np.repeat(np.arange(len(words.counts)), words.counts)
     others = np.maximum(corpus_words - words.counts[owner], 1).astype(float)
-    counts = [np.where(g > 0, t - _own_counts(g, owner), 0) for g, t in zip(grams, totals)]
     score = np.log(np.maximum(counts[0], 1) / others)
     score[counts[0] == 0] += np.log(backoff)
     for n in range(1, len(grams)):
@@ -110,17 +134,35 @@ def backoff_scores(grams: list[np.ndarray], totals: list[np.ndarray], words: Wor
     return score
 
 
-def _score(order: int, corpus_words: int, backoff: float):
+def _ask_short(shards: int, bits: int, order: int):
+    def ask(block: pa.Table) -> pa.Table:
+        return _requests(block["block"][0].as_py(), _grams(_block_words(block)[1], min(order, PAIR), bits), shards, bits)
+
+    return ask
+
+
+def _ask_long(shards: int, bits: int, order: int):
+    def ask(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block, words = _block_words(block)
+        grams = _grams(words, order, bits)
+        owner = np.repeat(np.arange(len(words.counts)), words.counts)
+        pairs = _counts_elsewhere(grams[:PAIR], answers, owner)[-1]
+        return _requests(block["block"][0].as_py(), _worth_asking(grams, pairs), shards, bits)
+
+    return ask
+
+
+def _score(bits: int, order: int, corpus_words: int, backoff: float):
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         block, words = _block_words(block)
         sums = np.zeros(len(words.counts))
         if len(words.hashes):
-            grams = _grams(words, order)
-            keys, _ = _distinct(grams)
-            shard = np.argsort(answers["shard"].to_numpy())
-            known = np.concatenate([np.frombuffer(answers["totals"][int(k)].as_py(), np.int64) for k in shard])
-            totals = [known[np.minimum(np.searchsorted(keys, g), len(keys) - 1)] for g in grams]
-            scores = backoff_scores(grams, totals, words, corpus_words, backoff)
+            grams = _grams(words, order, bits)
+            owner = np.repeat(np.arange(len(words.counts)), words.counts)
+            counts = _counts_elsewhere(grams[:PAIR], answers.filter(~pc.field("long")), owner)
+            if order > PAIR:
+                counts += _counts_elsewhere(_worth_asking(grams, counts[-1]), answers.filter(pc.field("long")), owner)
+            scores = backoff_scores(grams, counts, words, corpus_words, backoff)
             sums = np.diff(np.concatenate([[0], np.cumsum(scores)])[words.bounds])
         mean = np.divide(sums, words.counts, out=np.zeros(len(sums)), where=words.counts > 0)
         return pa.table({"id": block["id"], "n_words": pa.array(words.counts), "log_score": pa.array(sums),
@@ -145,17 +187,22 @@ def language_scores(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     chars, corpus_words = texts.agg(F.sum(F.length("text")), F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()
-    blocks, shards = (max(1, -(-(chars or 0) * times // size)) for times, size in ((1, BLOCK_CHARS), (order, SHARD_CHARS)))
+    blocks, shards = (max(1, -(-(chars or 0) * times // size)) for times, size in ((1, BLOCK_CHARS), (min(order, PAIR), SHARD_CHARS)))
+    bits = min(64, ((corpus_words or 0) * order).bit_length() + SPARE_BITS)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    requests = dealt.groupBy("block").applyInArrow(_ask(order, shards), "block bigint, shard int, grams binary, counts binary")
-    answers = requests.groupBy("shard").applyInArrow(_tally, "block bigint, shard int, totals binary")
+    requested, answered = "block bigint, shard int, grams binary, counts binary", "block bigint, shard int, others binary"
+    short = dealt.groupBy("block").applyInArrow(_ask_short(shards, bits, order), requested).groupBy("shard").applyInArrow(_tally, answered)
+    answers = short.withColumn("long", F.lit(False))
+    if order > PAIR:
+        asked = dealt.groupBy("block").cogroup(short.groupBy("block")).applyInArrow(_ask_long(shards, bits, order), requested)
+        answers = answers.unionAll(asked.groupBy("shard").applyInArrow(_tally, answered).withColumn("long", F.lit(True)))
     kind = documents.schema[id_column].dataType.simpleString()
     return (dealt.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(_score(order, corpus_words or 0, backoff),
+            .applyInArrow(_score(bits, order, corpus_words or 0, backoff),
                           f"id {kind}, n_words bigint, log_score double, mean_log_score double")
             .withColumnRenamed("id", id_column))
 
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document scored by a five-gram model of all the other documents."""
-    return language_scores(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Every document scored by a four-gram model of all the other documents."""
+    return language_scores(spark.read.parquet(f"{data_dir}/documents.parquet"), order=4)
