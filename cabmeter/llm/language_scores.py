@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.words import WHITE_SPACE, Words, hash_words, mix, text_bytes
 
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 6_000_000
 #: Characters of text for each length of n-grams that one shard counts.
 SHARD_CHARS = 32_000_000
 #: Hashes get so many bits more than it takes to number the corpus's n-grams, which leaves fewer
@@ -204,5 +204,5 @@ def language_scores(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document scored by a four-gram model of all the other documents."""
-    return language_scores(spark.read.parquet(f"{data_dir}/documents.parquet"), order=4)
+    """Every document scored by a three-gram model of all the other documents."""
+    return language_scores(spark.read.parquet(f"{data_dir}/documents.parquet"), order=3)
