@@ -17,13 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_UNSEEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|title)\b)", re.I)
+_ENDS = {"!--": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "title")}
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|"
                     r"section|table|td|th|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_HTML = re.compile(r"<html\b[^>]*>", re.I)
+_LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_ANCHOR = re.compile(r"<a\b", re.I)
+_HREF = re.compile(r"\bhref\s*=\s*", re.I)
+_VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r"\s*\n\s*")
 
@@ -31,12 +36,59 @@ RECORD = ("record_id string, type string, refers_to string, target_uri string, d
           "block string, block_digest string, headers string")
 
 
+def _seen(page: str) -> str:
+    """The page without comments and elements that show no text; one that never ends takes the rest with it."""
+    parts, at = [], 0
+    while opened := _UNSEEN.search(page, at):
+        parts.append(page[at:opened.start()])
+        closed = _ENDS[(opened[1] or opened[2]).lower()].search(page, opened.end())
+        if not closed:
+            return "".join(parts)
+        at = closed.end()
+    return "".join(parts) + page[at:]
+
+
+def _closed_part(page: str) -> int:
+    """Where the last tag can end. Beyond it no search for a tag's end succeeds, so none should start there."""
+    return page.rfind(">") + 1
+
+
 def plain_text(page: str) -> str:
     """The visible text of a page, one line per block element, without blank lines."""
-    text = _TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub("", page).replace("\n", " ")))
+    text = _seen(page).replace("\n", " ")
+    end = _closed_part(text)
+    text = _TAG.sub("", _BREAK.sub("\n", text[:end])) + text[end:]
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
+def page_title(page: str) -> str:
+    opened = _TITLE.search(page, 0, _closed_part(page))
+    closed = _ENDS["title"].search(page, opened.end()) if opened else None
+    return html.unescape(page[opened.end():closed.start()]) if closed else ""
+
+
+def page_language(page: str) -> str:
+    """The language that the html element states."""
+    for tag in _HTML.finditer(page, 0, _closed_part(page)):
+        if found := _LANGUAGE.findall(tag[0]):
+            return found[-1]
+    return ""
+
+
+def page_links(page: str) -> list[str]:
+    """Link targets in order of their first appearance. Every tag is searched once, up to its end."""
+    links, at = {}, 0
+    while anchor := _ANCHOR.search(page, at):
+        at = page.find(">", anchor.end())
+        at = len(page) if at < 0 else at
+        for href in reversed(list(_HREF.finditer(page, anchor.end(), at))):
+            if value := _VALUE.match(page, href.end()):
+                links[_one_line(html.unescape(value[1] or value[2] or value[3] or ""))] = None
+                at = max(at, value.end())
+                break
+    return list(links)
+
+
 def sha1_digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
@@ -63,11 +115,9 @@ def derive(source: dict) -> list[dict]:
     head, _, page = (source["block"] or "").partition("\r\n\r\n")
     status, *fields = head.split("\r\n")
     payload = source["payload_digest"] or sha1_digest(page.encode("utf-8", "replace"))
-    title, language = _TITLE.search(page), _LANGUAGE.search(page)
-    links = dict.fromkeys(_one_line(html.unescape("".join(groups))) for groups in _LINK.findall(page))
     about = [("source-status", status), *(("source-header", field) for field in fields), ("source-payload-digest", payload),
-             ("title", html.unescape(title[1]) if title else ""), ("language", language[1] if language else ""),
-             *(("outlink", link) for link in links)]
+             ("title", page_title(page)), ("language", page_language(page)),
+             *(("outlink", link) for link in page_links(page))]
     metadata = "".join(f"{name}: {_one_line(value)}\r\n" for name, value in about if value)
     more = {"WARC-Source-Payload-Digest": payload}
     return [_record("metadata", source, "application/warc-fields", metadata, more),
@@ -92,7 +142,8 @@ def derived_records(responses: DataFrame) -> DataFrame:
 
     Record ids depend on the source's id alone, so a repeated run gives the same records and a
     repeated row the same two again. A response without a payload digest gets it computed. A
-    null or empty block gives an empty text; null fields are left out of the heads.
+    null or empty block gives an empty text; null fields are left out of the heads. A page takes
+    time in proportion to its length, however broken its markup is.
     """
     return responses.select("record_id", "target_uri", "date", "block", "payload_digest").mapInArrow(_derive_all, RECORD)
 

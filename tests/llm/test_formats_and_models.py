@@ -1,6 +1,7 @@
 """Round trips, estimates and held-out accuracy on small rows."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from cabmeter.llm.chat_format import escape, format_conversations, read_learned_
 from cabmeter.llm.fingerprints import fingerprint, likeness
 from cabmeter.llm.language import learn_languages, predict_languages
 from cabmeter.llm.mixture import sample_mixture
-from cabmeter.llm.web_archive import derive, plain_text, sha1_digest
+from cabmeter.llm.web_archive import derive, page_links, plain_text, sha1_digest
 
 
 def test_conversations_read_back(spark):
@@ -72,6 +73,19 @@ def test_page_with_an_open_head_keeps_its_text():
     assert plain_text(page) == plain_text(page.replace("<body>", "</head><body>")) == "a\nb"
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a href='x", "<a href=", "<title>", "<title ", "<!--", "<script>", "<html lang ", "<div ", "</p", "< ", "<", "&", " "])
+def test_broken_pages_take_no_longer(piece):
+    started = time.process_time()
+    for end in ("", ">"):
+        derive({"record_id": "<urn:uuid:1>", "target_uri": None, "date": None, "payload_digest": None, "block": "HTTP/1.1 200 OK\r\n\r\n" + piece * (2_000_000 // len(piece)) + end})
+    assert time.process_time() - started < 60
+
+
+def test_links_in_odd_tags():
+    page = """<a class=x href="/1?a>b">1</a><a name=y><A HREF='/2' href=/3>2</a><abbr href=/no><a href="/1?a>b" id=z><a href= ><a id=q href=/4 """
+    assert page_links(page) == ["/1?a>b", "/3", "/4"]
+
+
 def test_held_out_languages(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumn("score", F.lit("old"))
     model = learn_languages(rows.where("doc_id % 2 = 0"), texts_per_language=50)
