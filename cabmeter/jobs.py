@@ -28,9 +28,11 @@ from cabmeter.plans import (
     quality,
     report,
     series,
+    shifts,
     zones,
 )
 from cabmeter.schema import ENRICHED_COLUMNS, SERVICES, TRIP_COLUMNS
+from cabmeter.streaming import live as live_streams
 from cabmeter.streaming import trips as streams
 from cabmeter.sources.feeds import TripSources, read_feed, read_raw_table, read_zones
 from cabmeter.sources.object_store import StoreConfig, apply_to_session
@@ -345,6 +347,10 @@ def live_pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.live_pickup_demand(spark.read.parquet(f"{data_dir}/live_pickups.parquet"))
 
 
+def zone_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.zone_demand_shifts(trips(spark, data_dir, pickup_window=YEAR_WINDOW), f"{YEAR}-01-02", 52)
+
+
 # The zone graph
 
 def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,3 +493,15 @@ def stream_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream-alerts")
     streams.stream_volume_alerts(spark, streams.feed_folders(data_dir), f"{out}/state", f"{out}/alerts", ckpt)
     return spark.read.schema(streams.ALERT_SCHEMA).parquet(f"{out}/alerts")
+
+
+def stream_silent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-silences")
+    live_streams.stream_silent_zones(spark, live_streams.message_stream(spark, data_dir), f"{out}/state", f"{out}/alerts", ckpt)
+    return spark.read.schema(live_streams.SILENCE_ALERTS).parquet(f"{out}/alerts").drop("batch_id")
+
+
+def stream_pickup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream-bursts")
+    live_streams.stream_pickup_bursts(spark, live_streams.message_stream(spark, data_dir), f"{out}/open", f"{out}/bursts", ckpt)
+    return live_streams.read_bursts(spark, f"{out}/open", f"{out}/bursts")

@@ -85,7 +85,7 @@ def clean_stream(spark: SparkSession, feeds: Mapping[str, FeedStream],
     return assessed.filter(cleaning.passes_cleaning(assessed)).select(*TRIP_COLUMNS)
 
 
-def _run(writer, trigger_once: bool = True):
+def run_stream(writer, trigger_once: bool = True):
     """Start a stream writer; with ``trigger_once`` process what is available and stop."""
     if trigger_once:
         writer = writer.trigger(availableNow=True)
@@ -95,7 +95,7 @@ def _run(writer, trigger_once: bool = True):
     return query
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into the ``batch_id`` partition of a table, replacing any
     earlier attempt of the same batch; replays therefore never duplicate rows."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -121,15 +121,15 @@ def stream_clean_trips(spark: SparkSession, feeds: Mapping[str, FeedStream], cle
             kept = batch.filter(F.col("reason").isNull()).select(*TRIP_COLUMNS)
             rejected = batch.filter(F.col("reason").isNotNull()).select(
                 "service", "pickup_text", "dropoff_text", "trip_distance", "fare_amount", "reason")
-            _overwrite_batch(kept, clean_table, batch_id)
-            _overwrite_batch(rejected, quarantine_table, batch_id)
+            overwrite_batch(kept, clean_table, batch_id)
+            overwrite_batch(rejected, quarantine_table, batch_id)
         finally:
             batch.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
 
     writer = assessed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
 
 
 def read_batch_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -147,7 +147,7 @@ def stream_enrich_zones(spark: SparkSession, feeds: Mapping[str, FeedStream], zo
     labelled = zones.enrich_zones(clean_stream(spark, feeds, files_per_batch), zone_lookup)
     writer = (labelled.writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
 
 
 def _complete_snapshot(counts: DataFrame, output: str, checkpoint: str, trigger_once: bool):
@@ -158,7 +158,7 @@ def _complete_snapshot(counts: DataFrame, output: str, checkpoint: str, trigger_
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
 
 
 def stream_daily_counts(spark: SparkSession, feeds: Mapping[str, FeedStream], output: str,
@@ -222,7 +222,7 @@ def stream_hourly_zone_counts(spark: SparkSession, feeds: Mapping[str, FeedStrea
                       wallclock_from_instant(F.col("w.end")).alias("hour_end"), "trip_count"))
     writer = (counts.writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
 
 
 STATE_SCHEMA = ("service string, pickup_date date, running_trips bigint, above_raised boolean, "
@@ -306,10 +306,10 @@ def stream_volume_alerts(spark: SparkSession, feeds: Mapping[str, FeedStream], s
             previous = materialize(snapshots.filter(F.col("batch_id") == batch_id - 1).drop("batch_id"))
         state, alerts = volume_alerts_for_batch(previous, counts, batch_id, **band)
         state = materialize(state)
-        _overwrite_batch(state, state_table, batch_id)
-        _overwrite_batch(alerts.drop("batch_id"), alerts_table, batch_id)
+        overwrite_batch(state, state_table, batch_id)
+        overwrite_batch(alerts.drop("batch_id"), alerts_table, batch_id)
 
     writer = trips.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger_once)
+    return run_stream(writer, trigger_once)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from cabmeter import jobs
 from cabmeter.plans import approx, charges, cleaning, durations, fares, fleet, live, loads, models, pairs, quality, series, zones
+from cabmeter.streaming import live as live_streams
 from cabmeter.streaming import trips as streams
 from tests.frames import assert_same_rows, duck_rows, spark_rows
 
@@ -76,6 +77,8 @@ CASES = {
     "duration_distance_fit": models.DURATION_DISTANCE_FIT_SQL,
     "fare_regression": models.FARE_REGRESSION_SQL,
     "monthly_trip_load": loads.MONTHLY_TRIP_LOAD_SQL,
+    "stream_silent_zones": live_streams.STREAM_SILENT_ZONES_SQL,
+    "stream_pickup_bursts": live_streams.STREAM_PICKUP_BURSTS_SQL,
     "stream_clean_trips": streams.STREAM_CLEAN_TRIPS_SQL,
     "stream_enrich_zones": streams.STREAM_ENRICH_ZONES_SQL,
     "stream_daily_counts": streams.STREAM_DAILY_COUNTS_SQL,
