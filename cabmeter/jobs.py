@@ -26,9 +26,11 @@ from cabmeter.plans import (
     models,
     pairs,
     quality,
+    release,
     report,
     series,
     shifts,
+    summaries,
     zones,
 )
 from cabmeter.schema import ENRICHED_COLUMNS, SERVICES, TRIP_COLUMNS
@@ -109,6 +111,10 @@ def trip_charge_audit(spark: SparkSession, data_dir: str, follow_up: str | None
     return charges.trip_charge_audit(raw_tables(spark, data_dir), follow_up or work_folder(spark, "charge-mismatches"))
 
 
+def feed_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_drift_by_month(raw_tables(spark, data_dir), YEAR)
+
+
 # Zones and boroughs
 
 def enrich_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +389,14 @@ def approx_heavy_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_heavy_zone_pairs(trips(spark, data_dir))
 
 
+def trip_summary_any_period(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Summarise every month of the report year into ``table``, by default a fresh one under the
+    session's checkpoint directory, and answer for every span of months from there."""
+    table = table or work_folder(spark, "month-summaries")
+    summaries.store_summaries(series.in_year(trips(spark, data_dir, pickup_window=YEAR_WINDOW), YEAR), table)
+    return summaries.summaries_of_all_periods(spark, table, YEAR)
+
+
 # Models
 
 def duration_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,6 +421,10 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Publishing and loading
 
+def public_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return release.public_trip_release(enriched(spark, data_dir))
+
+
 def full_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report into a fresh folder under the session's checkpoint directory."""
     root = work_folder(spark, "trip-report")

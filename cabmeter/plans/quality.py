@@ -8,11 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions.timestamps import year_month_text
+from cabmeter.functions.timestamps import parse_wallclock, text_prefix_range, year_month_text
 from cabmeter.plans.cleaning import REJECT_RULES, assess_feed
+from cabmeter.schema import FEEDS
+
+CODED_COLUMNS = ("VendorID", "RatecodeID", "payment_type", "passenger_count", "store_and_fwd_flag", "PULocationID", "DOLocationID")
 
 _RAW = """
   SELECT 'yellow' AS service, VendorID, tpep_pickup_datetime AS pickup_text, tpep_dropoff_datetime AS dropoff_text,
@@ -87,3 +92,55 @@ def refund_trips_by_month(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce(F.sum(F.when(refund, F.col("total_amount"))), F.lit(0.0)).alias("refund_amount"))
     return counts.withColumn("refund_percent",
                              F.col("refund_rows") / F.col("raw_rows") * F.lit(100.0))
+
+
+_WATCHED = " UNION ALL ".join(
+    f"SELECT service, '{column}' AS column_name, m, CAST({column} AS VARCHAR) AS v FROM coded" for column in CODED_COLUMNS)
+FEED_DRIFT_BY_MONTH_SQL = f"""WITH coded AS (
+  SELECT *, month(try_strptime(pickup_text, '%Y-%m-%d %H:%M:%S')) AS m FROM (
+    SELECT 'yellow' AS service, tpep_pickup_datetime AS pickup_text, {", ".join(CODED_COLUMNS)} FROM yellow_trips
+    UNION ALL SELECT 'green', lpep_pickup_datetime, {", ".join(CODED_COLUMNS)} FROM green_trips)
+  WHERE regexp_full_match(pickup_text, '2023-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') AND try_strptime(pickup_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), shares AS (
+  SELECT service, column_name, m, v, count(*) / sum(count(*)) OVER (PARTITION BY service, column_name, m) AS share
+  FROM ({_WATCHED}) GROUP BY service, column_name, m, v
+), months AS (SELECT DISTINCT service, column_name, m FROM shares)
+SELECT now.service, now.column_name, '2023-' || lpad(CAST(now.m AS VARCHAR), 2, '0') AS pickup_month,
+  (SELECT sum(abs(coalesce(a.share, 0) - coalesce(b.share, 0))) / 2 FROM (SELECT * FROM shares s WHERE s.service = now.service AND s.column_name = now.column_name AND s.m = now.m) a
+   FULL JOIN (SELECT * FROM shares s WHERE s.service = now.service AND s.column_name = now.column_name AND s.m = now.m - 1) b ON a.v IS NOT DISTINCT FROM b.v) AS drift,
+  coalesce((SELECT share FROM shares s WHERE s.service = now.service AND s.column_name = now.column_name AND s.m = now.m AND v IS NULL), 0) AS null_share,
+  coalesce((SELECT share FROM shares s WHERE s.service = now.service AND s.column_name = now.column_name AND s.m = now.m - 1 AND v IS NULL), 0) AS previous_null_share
+FROM months now JOIN months past ON past.service = now.service AND past.column_name = now.column_name AND past.m = now.m - 1"""
+
+
+def feed_drift_by_month(raw_tables: Mapping[str, DataFrame], year: int = 2023) -> DataFrame:
+    """How much the mix of values of each coded column moved from one month of ``year`` to the next.
+
+    ``drift`` is half the sum of the differences between the values' shares: 0 for equal mixes,
+    1 for months without a common value. Rows are counted per value and month first; each
+    count then stands once for its own month and once as the past of the next.
+    """
+    counted = []
+    for service, raw in raw_tables.items():
+        text = F.col(FEEDS[service].pickup_col)
+        month = F.month(parse_wallclock(text)).alias("month")
+        values = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in CODED_COLUMNS]))
+        rows = raw.filter(text_prefix_range(text, f"{year}-01-01", f"{year}-12-31")).select(*CODED_COLUMNS, month).filter("month IS NOT NULL")
+        mixes = rows.groupBy("month", *CODED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+        counted.append(mixes.select(F.lit(service).alias("service"), "month", "n", values))
+    key = ["service", "column_name", "month"]
+    counts = reduce(DataFrame.unionByName, counted).groupBy(*key, "value").agg(F.sum("n").alias("n"))
+    zero = F.lit(0).cast("long")
+    paired = (counts.select("service", "column_name", "value", F.inline(F.array(
+        F.struct(F.col("month"), F.col("n").alias("now"), zero.alias("past")),
+        F.struct((F.col("month") + 1).alias("month"), zero.alias("now"), F.col("n").alias("past")))))
+        .groupBy(*key, "value").agg(F.sum("now").alias("now"), F.sum("past").alias("past")))
+    whole = Window.partitionBy(*key)
+    shares = (paired.withColumn("all_now", F.sum("now").over(whole)).withColumn("all_past", F.sum("past").over(whole))
+              .filter((F.col("all_now") > 0) & (F.col("all_past") > 0))
+              .withColumn("now", F.col("now") / F.col("all_now")).withColumn("past", F.col("past") / F.col("all_past")))
+    blank = F.col("value").isNull()
+    return shares.groupBy("service", "column_name", F.format_string(f"{year}-%02d", "month").alias("pickup_month")).agg(
+        (F.sum(F.abs(F.col("now") - F.col("past"))) / 2).alias("drift"),
+        F.coalesce(F.sum(F.when(blank, F.col("now"))), F.lit(0.0)).alias("null_share"),
+        F.coalesce(F.sum(F.when(blank, F.col("past"))), F.lit(0.0)).alias("previous_null_share"))

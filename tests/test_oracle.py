@@ -5,7 +5,7 @@ import os
 import pytest
 
 from cabmeter import jobs
-from cabmeter.plans import approx, charges, cleaning, durations, fares, fleet, live, loads, models, pairs, quality, series, zones
+from cabmeter.plans import approx, charges, cleaning, durations, fares, fleet, live, loads, models, pairs, quality, release, series, zones
 from cabmeter.streaming import live as live_streams
 from cabmeter.streaming import trips as streams
 from tests.frames import assert_same_rows, duck_rows, spark_rows
@@ -64,6 +64,8 @@ CASES = {
     "duration_histogram": durations.DURATION_HISTOGRAM_SQL,
     "average_speed_by_hour": durations.AVERAGE_SPEED_BY_HOUR_SQL,
     "speed_outliers": durations.SPEED_OUTLIERS_SQL,
+    "feed_drift_by_month": quality.FEED_DRIFT_BY_MONTH_SQL,
+    "public_trip_release": release.PUBLIC_TRIP_RELEASE_SQL,
     "trip_charge_audit": charges.TRIP_CHARGE_AUDIT_SQL,
     "trip_totals_all_levels": zones.TRIP_TOTALS_ALL_LEVELS_SQL,
     "peak_trips_under_way": fleet.PEAK_TRIPS_UNDER_WAY_SQL,
