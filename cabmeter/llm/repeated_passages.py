@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.frames import key_filter, may_hold
 from cabmeter.llm.words import WHITE_SPACE, Words, hash_words, lists, minimisers, mix, signed, text_bytes, word_blocks
+from cabmeter.sources.storage import work_folder
 
 PREFIX = 16
 
@@ -155,8 +156,11 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     full = (_texts(documents, id_column, text_column, wanted).alias("full")
             .join(left.alias("l"), (F.col("full.text_high") == F.col("l.text_high"))
                   & (F.col("full.text_low") == F.col("l.text_low")) & F.col("full.id").eqNullSafe(F.col("l.id"))))
-    runs = (full.select("node", "full.text", "starts").mapInArrow(_windows(least_words), "run bigint, node bigint, start int"))
-    shared = runs.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    path = work_folder(documents.sparkSession, "word-runs")
+    full.select("node", "full.text", "starts").mapInArrow(_windows(least_words), "run bigint, node bigint, start int").write.parquet(path)
+    runs = documents.sparkSession.read.parquet(path)
+    # Both sides of the join are plain tables, so Spark can split a run that very many documents hold.
+    shared = runs.groupBy("run").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").checkpoint()
     spans = (runs.join(shared, "run").groupBy("node")
              .agg(F.collect_set("start").alias("all"), F.collect_set(F.when(F.col("node") > F.col("first"), F.col("start"))).alias("later"))
              .select("node", _spans("all", least_words).alias("repeated"), _spans("later", least_words).alias("removable")))
