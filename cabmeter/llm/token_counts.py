@@ -115,7 +115,8 @@ def token_counts(documents: DataFrame, tokenizer_path: str, cache_path: str, id_
     texts = rows.join(misses, (F.col("digest") == F.col("missing")) & F.col("id").eqNullSafe(F.col("holder"))).select("digest", "text")
     encoded = texts.mapInArrow(_encode(tokenizer_path, spark.sparkContext.broadcast(model), by_words), "digest binary, n_tokens bigint")
     encoded.withColumn("tokenizer", F.lit(tokenizer)).write.mode("append").partitionBy("tokenizer").parquet(cache_path)
-    return keys.join(stored(), "digest").select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
+    # Both sides of the join are plain tables, so Spark can split a text that very many documents hold.
+    return keys.join(stored().checkpoint(), "digest").select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None,
