@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmeter.operators.relational import union_tagged
+
 ITEMS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge")
 OWN_ITEMS = {"yellow": ("airport_fee",), "green": ("ehail_fee",)}
 HALF_CENT = 0.005
@@ -45,13 +47,13 @@ def trip_charge_audit(raw_tables: Mapping[str, DataFrame], follow_up: str) -> Da
     service in the folder ``follow_up``; rows already there are replaced. The summary reads
     only the money columns.
     """
-    parts = []
+    parts = {}
     for service, raw in raw_tables.items():
         mismatched_charges(raw, service).write.mode("overwrite").parquet(f"{follow_up.rstrip('/')}/{service}")
         charged, itemised = _charges(service)
-        parts.append(raw.select(F.lit(service).alias("service"), F.col("payment_type").cast("bigint").alias("payment_type"),
-                                charged.alias("charged"), itemised.alias("itemised")))
-    return reduce(DataFrame.unionByName, parts).groupBy("service", "payment_type").agg(
+        parts[service] = raw.select(F.col("payment_type").cast("bigint").alias("payment_type"),
+                                    charged.alias("charged"), itemised.alias("itemised"))
+    return union_tagged(parts).groupBy("service", "payment_type").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.count_if(F.abs(F.col("charged") - F.col("itemised")) > HALF_CENT).alias("mismatch_count"),
         F.sum("charged").alias("charged_total"), F.sum("itemised").alias("itemised_total"))
