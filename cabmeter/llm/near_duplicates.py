@@ -7,8 +7,10 @@
    late rounds visit the coordinates one by one, so all of them fill, however small the set.
 3. Bands of seven coordinates are joined on equality. What meets in a band, directly or
    over others, is a group of candidates.
-4. Inside a group all pairs are compared on their full sets, in blocks of bounded size
-   that different tasks work on, and each block returns no more links than it has sets.
+4. Sets are compared in full, in blocks of bounded size that different tasks work on, and
+   each block returns no more links than it has sets. A small group is one block. A large
+   group is dealt into blocks in two independent ways, which ties nearly all of its near
+   copies together; after that only sets that share a band and are still apart are compared.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.llm.components import connected_components
@@ -28,7 +30,7 @@ BINS = 256
 ROWS = 7
 BANDS = BINS // ROWS
 BLOCK_SHINGLES = 500_000
-BLOCK_SETS = 2_000
+BLOCK_SETS = 500
 _SALT = np.uint64(0xA24BAED4963EE407)
 
 
@@ -166,6 +168,31 @@ def _links(least_percent: int):
     return links
 
 
+def _blocks_for(sets: Column, shingles: Column) -> Column:
+    """How many blocks so many sets with so many shingles in total fill."""
+    return F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES))
+
+
+def _still_apart(sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """Blocks in which every two ``sets`` meet that share a band but no component of ``joined``.
+
+    The largest component of a band needs no comparison within itself, so blocks pair
+    the band's other sets with all of its sets.
+    """
+    placed = (sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+              .select("node", "set_high", "set_low", "id", "n_shingles", F.col("component").alias("tied"), F.explode("bands").alias("component")))
+    tallies = placed.groupBy("component", "tied").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("sets", "tied", "shingles"))
+    bands = tallies.groupBy("component").agg(
+        largest["tied"].alias("largest"), _blocks_for(F.sum("sets"), F.sum("shingles")).alias("parts"),
+        _blocks_for(F.sum("sets") - largest["sets"], F.sum("shingles") - largest["shingles"]).alias("others")).where("others > 0")
+    own_part, own_other = (F.pmod(F.xxhash64("node"), F.col(parts)) for parts in ("parts", "others"))
+    as_any = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda i: F.struct(i.cast("int").alias("left"), own_part.alias("right")))
+    as_other = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(own_other.cast("int").alias("left"), i.alias("right")))
+    blocks = F.when(F.col("tied") == F.col("largest"), as_any).otherwise(F.array_union(as_any, as_other))
+    return placed.join(bands, "component").select("node", "set_high", "set_low", "id", "component", F.explode(blocks).alias("block"))
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, least_percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles are alike, directly or over others.
@@ -191,19 +218,23 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     groups = connected_components(placed.join(meeting, "band").where("node > hub").select("node", "hub"))
 
     members = groups.join(sets.drop("bands"), "node")
-    shares = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("parts"))
-    members = (members.join(shares, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-               .select("set_high", "set_low", "id", "node", "component", "parts", "part").checkpoint())
-    wanted = key_filter(members, F.col("set_high"))
-    full = (_full_sets(documents, id_column, text_column, shingle_words, wanted).alias("full")
-            .join(members.alias("m"), (F.col("full.set_high") == F.col("m.set_high"))
-                  & (F.col("full.set_low") == F.col("m.set_low")) & F.col("full.id").eqNullSafe(F.col("m.id"))))
-    blocks = (full.select("node", "component", "part", "items", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
-              .select("node", "component", F.least("part", "with").alias("left"), F.greatest("part", "with").alias("right"), "items"))
-    links = blocks.groupBy("component", "left", "right").applyInArrow(_links(least_percent), "node bigint, other bigint")
-
-    joined = connected_components(links)
+    shares = members.groupBy("component").agg(_blocks_for(F.count("*"), F.sum("n_shingles")).alias("parts"))
+    members = members.join(shares, "component").checkpoint()
+    dealt = F.array(*[F.struct(F.lit(deal).alias("left"), F.pmod(F.xxhash64(F.lit(deal), "node"), "parts").alias("right")) for deal in (0, 1)])
+    blocks = members.withColumn("block", F.explode(F.when(F.col("parts") > 1, dealt).otherwise(F.slice(dealt, 1, 1))))
+
+    def links(blocks: DataFrame) -> DataFrame:
+        wanted = key_filter(blocks, F.col("set_high"))
+        full = _full_sets(documents, id_column, text_column, shingle_words, wanted).alias("full")
+        same = ((F.col("full.set_high") == F.col("m.set_high")) & (F.col("full.set_low") == F.col("m.set_low"))
+                & F.col("full.id").eqNullSafe(F.col("m.id")))
+        return (full.join(blocks.alias("m"), same).select("node", "component", "block.left", "block.right", "items")
+                .groupBy("component", "left", "right").applyInArrow(_links(least_percent), "node bigint, other bigint"))
+
+    joined = connected_components(links(blocks))
+    apart = _still_apart(sets.join(members.where("parts > 1").select("node"), "node", "left_semi"), joined).checkpoint()
+    if not apart.isEmpty():
+        joined = connected_components(joined.union(links(apart)))
     named = joined.join(sets.select("node", "set_high", "set_low", "id"), "node")
     names = named.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = (sets.select("node", "set_high", "set_low", F.col("id").alias("own")).join(joined, "node", "left")

@@ -2,12 +2,14 @@
 
 import collections
 import math
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cabmeter.llm import language_scores as scores
+from cabmeter.llm import near_duplicates as duplicates
 from cabmeter.llm.components import connected_components
 from cabmeter.llm.decontamination import benchmark_hits
 from cabmeter.llm.near_duplicates import near_duplicates
@@ -60,6 +62,27 @@ def test_near_duplicates(documents, texts):
         (len(s), label[i] + 10, label[i] == i) for i, s in enumerate(sets)]
 
 
+def test_near_duplicates_in_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "BLOCK_SETS", 5)
+    draw = random.Random(2)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for changes in [0] * 3 + [1] * 40 + [2] * 60 + [3] * 60:
+        w = list(base)
+        for _ in range(changes):
+            w[draw.randrange(60)] = f"x{draw.randrange(10**9)}"
+        texts.append(w)
+    sets = [{tuple(w[i:i + 3]) for i in range(58)} for w in texts]
+    label = list(range(len(texts)))
+    linked = [(a, b) for a in label for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    while any(label[a] != label[b] for a, b in linked):
+        for a, b in linked:
+            label[a] = label[b] = min(label[a], label[b])
+    got = by_id(near_duplicates(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string"),
+                                shingle_words=3, least_percent=85))
+    assert [got[i].component_id for i in range(len(texts))] == label and 1 < len(set(label)) < len(texts)
+
+
 def test_repeated_passages(documents, texts):
     seen = collections.defaultdict(set)
     for i, text in enumerate(texts):
