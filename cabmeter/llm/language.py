@@ -3,7 +3,9 @@
 Linear support vector machines judge the frequencies of hashed three-byte letter groups.
 One set of machines separates the language families, one against one, and another set the
 languages inside each family, so closely related languages are told apart by machines that
-saw nothing else. Training uses a bounded sample of labelled texts; prediction reads whole texts.
+saw nothing else. Machines only choose among learned languages, so each language also has a
+profile of its letter groups: a text that its profile explains no better than chance gets no
+confidence. Training uses a bounded sample of labelled texts; prediction reads whole texts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from cabmeter.llm.words import blocks, text_bytes
 
 FEATURES = 4096
 UNKNOWN = "und"
+#: Share that a profile grants to a letter group which its sample lacks.
+UNSEEN = 1e-5
 #: Language families by ISO 639-1 code. A language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ["af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv", "yi"],
@@ -81,11 +85,16 @@ class Machine:
 
 @dataclass
 class LanguageModel:
-    """Machines between families and, for each family, between its languages."""
+    """Machines between families and, for each family, between its languages.
+
+    A language's profile holds, for each letter group, the logarithm of how much more often
+    it occurs there than if all groups were equally frequent.
+    """
 
     languages: dict[str, list[str]]
     between: list[Machine]
     within: dict[str, list[Machine]]
+    profiles: dict[str, np.ndarray]
 
 
 def separate(frequencies: np.ndarray, sides: np.ndarray, cost: float = 10.0, tolerance: float = 0.01) -> tuple[np.ndarray, float]:
@@ -122,6 +131,13 @@ def _train(pair: pa.Table) -> pa.Table:
     return pa.table({"one": [one], "other": [other], "weights": [weights], "bias": [bias]})
 
 
+def _profile(texts: pa.Table) -> pa.Table:
+    """The profile of one language, from its bounded sample."""
+    share = texts["frequencies"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).mean(axis=0, dtype=float)
+    share = (share + UNSEEN) / (1 + UNSEEN * FEATURES)
+    return pa.table({"lang": texts["lang"].slice(0, 1), "profile": [np.log(share * FEATURES)]})
+
+
 def _machines(sample: DataFrame, groups: dict[str, list[str]]) -> dict[str, list[Machine]]:
     """For each group the machines between every two of its labels, trained side by side."""
     pairs = [(group, *pair) for group, labels in groups.items() for pair in combinations(labels, 2)]
@@ -136,9 +152,12 @@ def _machines(sample: DataFrame, groups: dict[str, list[str]]) -> dict[str, list
 
 
 def learn_languages(texts: DataFrame, text_column: str = "text", language_column: str = "lang",
-                    texts_per_language: int = 500, seed: int = 5) -> LanguageModel:
+                    texts_per_language: int = 500, texts_per_family: int = 1000, seed: int = 5) -> LanguageModel:
     """Train on at most ``texts_per_language`` texts of each language, chosen by a hash of the text.
 
+    The machines between families see at most ``texts_per_family`` of each, the same number
+    of every language in it (one at least), so no machine's rows grow with the number of languages.
+
     The hash first thins each language to about twice that number of different texts, so that few texts move.
     Rows without a language or without letters teach nothing. Repeated texts of a language
     teach once, so a group of copies can't fill the sample.
@@ -154,10 +173,16 @@ def learn_languages(texts: DataFrame, text_column: str = "text", language_column
     family = F.coalesce(*[F.when(F.col("lang").isin(members), name) for name, members in FAMILIES.items()], F.col("lang"))
     sample = chosen.select("lang", "text").mapInArrow(_frequencies, "lang string, frequencies array<float>").checkpoint()
     languages: dict[str, list[str]] = {}
-    for row in sample.select("lang").distinct().orderBy("lang").collect():
-        languages.setdefault(family_of(row.lang), []).append(row.lang)
-    between = _machines(sample.select(family.alias("label"), "frequencies"), {"": sorted(languages)})[""]
-    return LanguageModel(languages, between, _machines(sample.withColumnRenamed("lang", "label"), languages))
+    profiles = {row.lang: np.array(row.profile) for row in sample.groupBy("lang").applyInArrow(
+        _profile, "lang string, profile array<double>").orderBy("lang").collect()}
+    for language in profiles:
+        languages.setdefault(family_of(language), []).append(language)
+    label, place = family.alias("label"), F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("frequencies")))
+    fair = F.coalesce(*[F.when(F.col("label") == name, max(1, texts_per_family // len(members)))
+                        for name, members in languages.items()], F.lit(0))
+    mixed = sample.select(label, "frequencies", place.alias("place")).where(F.col("place") <= fair)
+    between = _machines(mixed, {"": sorted(languages)})[""]
+    return LanguageModel(languages, between, _machines(sample.withColumnRenamed("lang", "label"), languages), profiles)
 
 
 def _vote(labels: list[str], machines: list[Machine], margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +198,7 @@ def _vote(labels: list[str], machines: list[Machine], margins: np.ndarray) -> tu
 
 
 def _predict(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Language and confidence of each text; unknown without a letter."""
+    """Language and confidence of each text; unknown without a letter, no confidence if the profile doesn't fit."""
     families = sorted(model.languages)
     sets = [model.between, *(model.within[name] for name in families)]
     machines = [machine for group in sets for machine in group]
@@ -193,6 +218,10 @@ def _predict(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tup
             languages[rows] = np.array(model.languages[name], object)[best]
             scores[rows] = sure[rows] * within
             at += len(model.within[name])
+        names, rows = sorted(model.profiles), np.flatnonzero(sizes)
+        spoken = np.searchsorted(names, languages[rows].astype(str))
+        fit = np.stack([model.profiles[name] for name in names])[np.repeat(spoken, sizes[rows]), groups]
+        scores[rows[np.diff(np.concatenate([[0], np.cumsum(fit)])[np.concatenate([[0], np.cumsum(sizes[rows])])]) <= 0]] = 0
     ascii_letter = np.diff(np.concatenate([[0], np.cumsum((_LETTERS[data] > 0) & (data < 0x80))])[offsets]) > 0
     for row in np.flatnonzero((sizes > 0) & ~ascii_letter):
         if not any(map(str.isalpha, data[offsets[row]:offsets[row + 1]].tobytes().decode("utf-8", "replace"))):
@@ -204,7 +233,8 @@ def predict_languages(texts: DataFrame, model: LanguageModel, text_column: str =
                       language_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
     """``texts`` with the predicted language of each whole text and a confidence from 0 to 1.
 
-    A null text, or one without any letter, is ``und`` with confidence 0. Only the text is
+    A null text, or one without any letter, is ``und`` with confidence 0. A text unlike all
+    learned languages gets the nearest one, also with confidence 0. Only the text is
     looked at, so repeated rows get the same answer. Columns of the input named like the two
     new ones are replaced.
     """

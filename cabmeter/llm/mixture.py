@@ -7,6 +7,7 @@ until they settle. What a combination gained or lost is the factor for its docum
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,15 +47,16 @@ def _parts(cells: DataFrame) -> int:
     return -(-cells.count() // CELLS_PER_TASK) or 1
 
 
-def rake(cells: DataFrame, names: list[str], tolerance: float = 1e-6) -> DataFrame:
+def rake(cells: DataFrame, names: list[str], tolerance: float = 1e-6, most_sweeps: int = 200) -> DataFrame:
     """Fit ``weight`` of the cells to the shares in ``<name>_share`` for each of ``names``.
 
     Ends once a whole sweep moves less than ``tolerance`` of all weight. If the targets
     contradict each other, because combinations are missing, the columns named last fit best.
+    Such targets can settle very slowly: after ``most_sweeps`` a warning tells how much still moves.
     While one partition holds all cells, a sweep needs no shuffle.
     """
     parts = _parts(cells)
-    while True:
+    for _ in range(most_sweeps):
         cells = cells.coalesce(parts)
         before = F.col("weight")
         swept = cells.withColumn("held", before)
@@ -66,6 +68,8 @@ def rake(cells: DataFrame, names: list[str], tolerance: float = 1e-6) -> DataFra
         cells = swept.drop("held")
         if moved is None or moved < tolerance:
             return cells
+    warnings.warn(f"Target shares not met after {most_sweeps} sweeps: the last one moved {moved:.2g} of all weight")
+    return cells
 
 
 def sample_mixture(documents: DataFrame, targets: dict[str, dict | None], id_column: str = "doc_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cabmeter.llm.chat_format import escape, format_conversations, read_learned_text, read_turns, unescape
 from cabmeter.llm.fingerprints import fingerprint, likeness
 from cabmeter.llm.language import learn_languages, predict_languages
-from cabmeter.llm.mixture import sample_mixture
+from cabmeter.llm.mixture import rake, sample_mixture
 from cabmeter.llm.web_archive import derive, page_links, plain_text, sha1_digest
 
 
@@ -96,6 +96,13 @@ def test_held_out_languages(spark, data_root):
     assert got == [(True, True)] * 3 + [(False, False)]
 
 
+def test_few_texts_of_each_language_suffice_between_families(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    model = learn_languages(rows.where("doc_id % 2 = 0"), texts_per_family=20)
+    judged = predict_languages(rows.where("doc_id % 2 = 1"), model)
+    assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
+
+
 def test_copies_leave_room_for_other_texts_of_their_language(spark):
     # Made up for the test: two languages of random words, one of them mostly copies of a single text.
     draw = random.Random(3)
@@ -104,3 +111,11 @@ def test_copies_leave_room_for_other_texts_of_their_language(spark):
     copies = spark.range(40_000).select(F.lit("fi").alias("lang"), F.lit(texts[-1][1]).alias("text"))
     judged = predict_languages(rows, learn_languages(rows.unionAll(copies), texts_per_language=20))
     assert judged.where("lang != lang_pred").count() == 0
+
+
+def test_contradicting_targets_end_with_a_warning(spark):
+    cells = spark.createDataFrame([("a", "x", 0.5), ("b", "y", 0.5)], "k0 string, k1 string, weight double")
+    cells = cells.withColumn("k0_share", F.lit(0.5)).withColumn("k1_share", F.when(F.col("k1") == "x", 0.9).otherwise(0.1))
+    with pytest.warns(UserWarning, match="not met after 3 sweeps"):
+        fitted = {r.k0: r.weight for r in rake(cells, ["k0", "k1"], tolerance=0, most_sweeps=3).collect()}
+    assert fitted == pytest.approx({"a": 0.9, "b": 0.1})
