@@ -54,9 +54,15 @@ def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates, the one with the smallest id."""
-    rows, number = numbered(spark, docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")))
-    copies = near_duplicates(rows, id_column=number).where(~F.col("kept")).select(number)
+    """One document of every group of near duplicates, the one with the smallest id.
+
+    Rows without an id come after those with one; among equal ids the first row counts.
+    """
+    rows, number = numbered(spark, docs)
+    rank = free_name(rows.columns, "rank")
+    nameless = F.when(F.col("doc_id").isNull(), 1)
+    ranked = rows.select(F.struct(nameless.alias("nameless"), F.col("doc_id").alias("id"), F.col(number).alias("row")).alias(rank), "text")
+    copies = near_duplicates(ranked, id_column=rank).where(~F.col("kept")).select(F.col(rank)["row"])
     return drop_ids(rows, number, copies).select(*docs.columns)
 
 
