@@ -19,6 +19,12 @@ from cabmeter.schema import FEEDS, TRIP_COLUMNS
 REJECT_RULES = ("pickup_time", "dropoff_time", "distance", "fare")
 REJECTED_COLUMNS = ("service", "pickup_text", "dropoff_text", "trip_distance", "fare_amount", "reason")
 
+# About how many whole raw rows one task compares, and into how many slots the hashes of rows
+# fall when those with very many copies are looked for. Many small tasks save no memory: beyond
+# 200, Spark sorts the rows it deals out, and holds all that a task has read.
+ROWS_PER_TASK = 1_000_000
+HASH_SLOTS = 65_536
+
 # Shared by the DuckDB statements below: the cleaning rules written for DuckDB over the
 # raw tables yellow_trips and green_trips.
 ASSESSED_SQL = r"""
@@ -201,17 +207,36 @@ def dataset_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def row_copies(raw: DataFrame) -> DataFrame:
+    """How often each different row of a raw feed occurs, as ``__copies``.
+
+    Most rows differ, so combining them where they are read would fill a task's memory with
+    its whole part of the feed. They are dealt out by hash first, to more tasks the longer
+    the feed is, and counted there. Only rows whose hash slot is crowded, as a row with very
+    many copies makes it, are combined where they are read, so that no task gets all copies.
+    """
+    slot = F.pmod(F.xxhash64(*raw.columns), F.lit(HASH_SLOTS))
+    raw_rows, crowded = (raw.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("held"))
+                         .agg(F.sum("held"), F.collect_list(F.when(F.col("held") > ROWS_PER_TASK, F.col("slot")))).first())
+    tasks = 1 + (raw_rows or 0) // ROWS_PER_TASK
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies")).select("__copies")
+
+    if not crowded:
+        return counted(raw.repartition(tasks, *raw.columns))
+    return (counted(raw.filter(~slot.isin(crowded)).repartition(tasks, *raw.columns))
+            .union(counted(raw.filter(slot.isin(crowded)))))
+
+
 def duplicate_trip_summary(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact repeats per raw feed: rows, distinct rows, repeated groups, extra copies.
 
     Grouping by every column treats NULL as equal to NULL and NaN as equal to NaN.
-    Copies of a hot row are merged in the map-side partial aggregation, so a row
-    repeated many times never crowds one task.
     """
     parts = []
     for service, raw in raw_tables.items():
-        groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__copies"))
-        parts.append(groups.agg(
+        parts.append(row_copies(raw).agg(
             F.lit(service).alias("service"),
             F.coalesce(F.sum("__copies"), F.lit(0)).cast("long").alias("raw_rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
@@ -243,5 +268,6 @@ __all__ = [
     "reclean",
     "rejected_trips",
     "reject_reason_counts",
+    "row_copies",
     "write_assessed_trips",
 ]

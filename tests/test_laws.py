@@ -56,6 +56,16 @@ def test_cleaning_is_idempotent(spark, data_dir):
     assert trips.exceptAll(again).count() == 0 and again.exceptAll(trips).count() == 0
 
 
+def test_repeats_are_exact_with_a_crowded_row(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 200)
+    # Made-up rows: one with 900 copies, whose fare is either zero, 50 pairs and 1,000 single ones.
+    rows = ([(None, float("nan"), 0.0), (None, float("nan"), -0.0)] * 450
+            + [(f"pair {i}", None, 1.0) for i in range(50)] * 2 + [(f"single {i}", 1.0, None) for i in range(1000)])
+    raw = spark.createDataFrame(rows, "flag string, distance double, fare double").repartition(5)
+    got = cleaning.duplicate_trip_summary({"yellow": raw, "green": raw.limit(0)}).collect()
+    assert sorted(map(tuple, got)) == [("green", 0, 0, 0, 0), ("yellow", 2000, 1051, 51, 949)]
+
+
 def test_row_index_is_dense_and_ordered(spark, data_dir):
     fpm = jobs.fare_per_mile(spark, data_dir)
     ranked = fares.fare_per_mile_ranked(fpm).orderBy("row_index").collect()

@@ -56,3 +56,11 @@ def test_full_scans_prune_columns(spark, data_dir):
     plan = _explain(jobs.passenger_share(spark, data_dir))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("VendorID" not in line and "tip_amount" not in line for line in schemas)
+
+
+def test_raw_rows_are_dealt_out_before_they_are_compared(spark, data_dir):
+    tree = _explain(jobs.duplicate_trip_summary(spark, data_dir)).split("(1) ")[0]
+    nodes = [line.strip(" :+-").split(" (")[0].strip() for line in tree.splitlines()]
+    above_scans = [next(n for n in reversed(nodes[:i]) if n not in ("Project", "Filter", "ColumnarToRow"))
+                   for i, node in enumerate(nodes) if node.startswith("Scan")]
+    assert above_scans == ["Exchange", "Exchange"]
